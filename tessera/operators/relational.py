@@ -60,24 +60,25 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str],
     partially on the map side, so a hot key costs no more than any other.
     NULLs in the order columns sort first.
     """
-    packed = F.struct(*[F.col(c) for c in order + values])
-    agg = F.max(packed) if latest else F.min(packed)
-    return (df.groupBy(*keys).agg(agg.alias("_pick"))
-              .select(*keys, *[F.col(f"_pick.{v}").alias(v) for v in values]))
+    return pick_per_key(df, keys, order, [] if latest else values, values if latest else [])
 
 
 def pick_per_key(df: DataFrame, keys: list[str], order: list[str],
                  first: list[str], last: list[str]) -> DataFrame:
     """One row per key with ``first`` columns from the earliest row and
     ``last`` columns from the latest row by ``order``, in a single aggregate."""
+    def packed(values):
+        # Positional field names: an order column may also be a value column.
+        return F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                        *[F.col(c).alias(f"_v{i}") for i, c in enumerate(values)])
     aggs = []
     if first:
-        aggs.append(F.min(F.struct(*[F.col(c) for c in order + first])).alias("_first"))
+        aggs.append(F.min(packed(first)).alias("_first"))
     if last:
-        aggs.append(F.max(F.struct(*[F.col(c) for c in order + last])).alias("_last"))
+        aggs.append(F.max(packed(last)).alias("_last"))
     return (df.groupBy(*keys).agg(*aggs)
-              .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in first],
-                      *[F.col(f"_last.{c}").alias(c) for c in last]))
+              .select(*keys, *[F.col(f"_first._v{i}").alias(c) for i, c in enumerate(first)],
+                      *[F.col(f"_last._v{i}").alias(c) for i, c in enumerate(last)]))
 
 
 def stack_frames(*frames: DataFrame) -> DataFrame:
