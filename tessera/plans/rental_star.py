@@ -19,6 +19,7 @@ from tessera.operators import quality
 from tessera.operators.relational import bounded_broadcast, top_k
 from tessera.operators.tables import write_parquet
 from tessera.plans.rental import MONEY, sales
+from tessera.session import run_folder
 from tessera.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.datetime(2023, 3, 1)
@@ -261,3 +262,10 @@ def run_olap_roll_up_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_olap_drill_down_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     return olap_drill_down_district(Tables(spark, tables_dir))
+
+
+def run_rental_sales_star(spark: SparkSession, tables_dir: str, out: str | None = None,
+                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build and store the sales star under ``out`` (a fresh run folder by default)."""
+    out = out or run_folder(spark, "rental_sales_star")
+    return build_sales_star(Tables(spark, tables_dir), out, as_of)
