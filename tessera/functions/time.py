@@ -77,3 +77,16 @@ def whole_days_between(start, end) -> Column:
     """Whole days in ``end - start``, rounded down (NULL if either is NULL)."""
     seconds = F.unix_micros(F.to_timestamp(_c(end))) - F.unix_micros(F.to_timestamp(_c(start)))
     return F.floor(seconds / F.lit(86_400_000_000)).cast("bigint")
+
+
+def ntz(value) -> Column:
+    """A wall-clock literal (datetime, date or 'yyyy-MM-dd HH:mm:ss' text) as
+    timestamp_ntz, independent of the Python and session time zones."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def month_range(year: int, month: int) -> tuple[str, str]:
+    """First instants of a month and of the next month, as text."""
+    ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
+    return f"{year:04d}-{month:02d}-01 00:00:00", f"{ny:04d}-{nm:02d}-01 00:00:00"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import array_literal_text, ascii_terms, capitalize_first, full_name
-from tessera.functions.time import whole_days_between
+from tessera.functions.time import ntz, whole_days_between
 from tessera.operators.relational import stack_frames, top_k
 from tessera.sources.tables import Tables
 
@@ -409,7 +409,7 @@ def customer_balance(t: Tables, as_of: dt.datetime = DEFAULT_BALANCE_AS_OF) -> D
     """Rental fees plus one per whole overdue day, less payments, up to
     ``as_of``.  The overdue days use the actual return even when it is after
     ``as_of``; an unreturned rental adds no late fee."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz(as_of)
     rentals = (t.rental.where(F.col("rental_date") <= at)
                .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
                .join(t.film.select("film_id", "rental_rate", "rental_duration"), "film_id"))

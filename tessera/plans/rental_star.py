@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import array_literal_text
-from tessera.functions.time import date_key
+from tessera.functions.time import date_key, ntz
 from tessera.operators import quality
 from tessera.operators.relational import bounded_broadcast, top_k
 from tessera.operators.tables import write_parquet
@@ -74,7 +74,7 @@ def run_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_customer(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customers flattened with their place, stamped with the load time."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz(as_of)
     return t.rental_customer.select(
         F.col("customer_id").alias("customer_key"), "customer_id", "first_name", "last_name",
         "email", "address", "address2", "district", "city", "country", "postal_code", "phone",
@@ -109,7 +109,7 @@ def run_dim_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_store(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Stores with their address and manager, stamped with the load date."""
-    day = F.to_date(F.lit(as_of).cast("timestamp_ntz"))
+    day = F.to_date(ntz(as_of))
     return t.rental_store.select(
         F.col("store_id").alias("store_key"), "store_id", "address", "address2", "district",
         "city", "country", "postal_code", "manager_first_name", "manager_last_name",

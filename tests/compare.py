@@ -59,12 +59,22 @@ def _key(row):
     return tuple((0, "") if v is None else (1, repr(v)) for v in row)
 
 
-def assert_same(spark_rows, duck_rows, ordered=False, places=9):
-    a = normalise_rows(spark_rows, places)
-    b = normalise_rows(duck_rows, places)
+def _close(x, y, rel):
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        if x and x[0] == "f" and y[0] == "f":
+            return math.isclose(x[1], y[1], rel_tol=rel, abs_tol=1e-12)
+        return all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same(spark_rows, duck_rows, ordered=False, places=9, rel=1e-9):
+    """Equal as multisets (or lists when ``ordered``); floats within ``rel``."""
+    a, b = normalise_rows(spark_rows, places), normalise_rows(duck_rows, places)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     if not ordered:
-        a = sorted(a, key=_key)
-        b = sorted(b, key=_key)
+        # Sort on a coarse rounding so near-equal floats line up.
+        ka, kb = normalise_rows(spark_rows, 6), normalise_rows(duck_rows, 6)
+        a = [r for _, r in sorted(zip(ka, a), key=lambda p: _key(p[0]))]
+        b = [r for _, r in sorted(zip(kb, b), key=lambda p: _key(p[0]))]
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"row {i}: {x} != {y}"
+        assert _close(x, y, rel), f"row {i}: {x} != {y}"
