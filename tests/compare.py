@@ -67,7 +67,7 @@ def _close(x, y, rel):
     return x == y
 
 
-def assert_same(spark_rows, duck_rows, ordered=False, places=9, rel=1e-9):
+def assert_same(spark_rows, duck_rows, ordered=False, places=17, rel=1e-9):
     """Equal as multisets (or lists when ``ordered``); floats within ``rel``."""
     a, b = normalise_rows(spark_rows, places), normalise_rows(duck_rows, places)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
