@@ -74,12 +74,18 @@ SELECT n.station_id, n.station_name, d.num_departures, a.num_arrivals
 FROM n JOIN d USING (station_id) JOIN a USING (station_id)
 """
 
-OLDER = (F.col("birthyear") > 0) & (F.col("birthyear") <= 1945)
-YOUNGER = F.col("birthyear") > 2000
+def is_older():
+    """Born after year 0 and up to 1945."""
+    return (F.col("birthyear") > 0) & (F.col("birthyear") <= 1945)
+
+
+def is_younger():
+    """Born after 2000."""
+    return F.col("birthyear") > 2000
 
 
 def rider_cohorts(trips: DataFrame) -> DataFrame:
-    cohort = F.when(OLDER, F.lit("older")).when(YOUNGER, F.lit("younger"))
+    cohort = F.when(is_older(), F.lit("older")).when(is_younger(), F.lit("younger"))
     return trips.withColumn("cohort", cohort).where(F.col("cohort").isNotNull())
 
 
