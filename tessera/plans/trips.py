@@ -111,12 +111,18 @@ SELECT 'younger', MAX(birthyear) FROM bike_trips WHERE birthyear > 2000 HAVING C
 """
 
 
+def exact_mean(col: str):
+    """Mean as a double from the exact decimal sum (a decimal ``avg`` keeps
+    only six decimal places).  NULLs are skipped; no rows give NULL."""
+    return F.sum(col).cast("double") / F.count(col)
+
+
 def duration_facts(trips: DataFrame, by: str = "bikeid", fact: str = "tripduration") -> DataFrame:
     """max_, min_ and average_ of a measure per group; the mean is exact
     decimal arithmetic turned into a double at the end."""
     return trips.groupBy(by).agg(
         F.max(fact).alias(f"max_{fact}"), F.min(fact).alias(f"min_{fact}"),
-        F.avg(fact).cast("double").alias(f"average_{fact}"))
+        exact_mean(fact).alias(f"average_{fact}"))
 
 
 TRIP_FACTS_BY_BIKE_SQL = """
@@ -139,7 +145,7 @@ def avg_duration_by_start_station(trips: DataFrame, year: int = 2018) -> DataFra
     return (trips.where(_in_range("start_time", start, end))
             .groupBy("from_station_id")
             .agg(F.count(F.lit(1)).alias("trips"),
-                 F.avg("tripduration").cast("double").alias("avg_tripduration")))
+                 exact_mean("tripduration").alias("avg_tripduration")))
 
 
 AVG_DURATION_BY_START_STATION_SQL = """
