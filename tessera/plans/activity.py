@@ -100,8 +100,9 @@ def user_timeline(log: DataFrame, user_id: str | None = None) -> DataFrame:
         mine = log.join(F.broadcast(busiest_user(log)), "userId", "left_semi")
     else:
         mine = log.where(F.col("userId") == F.lit(user_id))
+    # ts and item order the timeline; the rest only make ties repeatable.
     return (downgrade_phase(mine)
-            .orderBy("ts", "item_in_session")
+            .orderBy("ts", "item_in_session", "first_name", "page", "level", "song", "phase")
             .select("ts", "first_name", "page", "level", "song", "phase"))
 
 
@@ -115,7 +116,9 @@ phased AS (
                PARTITION BY userId ORDER BY ts DESC
                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase
     FROM activity_log WHERE userId = (SELECT userId FROM busiest))
-SELECT ts, first_name, page, level, song, phase FROM phased ORDER BY ts, itemInSession
+SELECT ts, first_name, page, level, song, phase FROM phased
+ORDER BY ts, itemInSession, first_name NULLS FIRST, page NULLS FIRST, level NULLS FIRST,
+         song NULLS FIRST, phase
 """
 
 
