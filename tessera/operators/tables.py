@@ -9,12 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
+def cluster_for_partitions(df: DataFrame, partition_by: list[str],
+                           tasks: int | None = None) -> DataFrame:
+    """Arrange rows for a directory-partitioned write.
+
+    Rows are hashed on the partition columns plus a salt taken from a hash of
+    the whole row, into an explicit number of tasks (adaptive execution keeps
+    an explicit count instead of collapsing it into one task).  A partition
+    value with few rows lands in one task and one file; a large or hot value
+    is spread over up to ``tasks`` tasks, so no single task writes it all.
+    The salt is deterministic, so a retried task rebuilds the same rows.
+    """
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
+    return df.repartition(n, *[F.col(c) for c in partition_by], salt)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
-    """Write a Parquet dataset.  With ``partition_by`` rows are first
-    clustered on the partition columns so each task writes few directories
-    (one file per partition value per task instead of one per task)."""
-    writer_df = df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    """Write a Parquet dataset, optionally in one directory per value of the
+    ``partition_by`` columns (see ``cluster_for_partitions``)."""
+    writer_df = cluster_for_partitions(df, partition_by) if partition_by else df
     w = writer_df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -26,7 +41,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
     Re-running with the same rows leaves the table unchanged.
     """
-    (df.repartition(*[F.col(c) for c in partition_by])
+    (cluster_for_partitions(df, partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
