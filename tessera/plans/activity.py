@@ -330,3 +330,20 @@ FROM activity_log WHERE page = 'NextSong'
 
 def run_dense_play_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_play_ids(read_table(spark, tables_dir, "activity_log"))
+
+
+def plays_by_hour_sql(spark: SparkSession, log: DataFrame) -> DataFrame:
+    """plays_by_hour in Spark SQL, with the hour taken by a SQL-bodied
+    temporary function (evaluated in the JVM, not in Python)."""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION hour_of_epoch_ms(ms BIGINT) RETURNS INT "
+              "RETURN CAST(hour(timestamp_millis(ms)) AS INT)")
+    log.createOrReplaceTempView("activity_events")
+    return spark.sql("SELECT hour_of_epoch_ms(ts) AS hour, COUNT(*) AS plays FROM activity_events "
+                     "WHERE page = 'NextSong' GROUP BY hour_of_epoch_ms(ts) ORDER BY hour")
+
+
+PLAYS_BY_HOUR_SQL_SQL = PLAYS_BY_HOUR_SQL
+
+
+def run_plays_by_hour_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plays_by_hour_sql(spark, read_table(spark, tables_dir, "activity_log"))

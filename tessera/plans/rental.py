@@ -560,3 +560,26 @@ def run_fulltext_search_films(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def movie_features_text(film: DataFrame) -> DataFrame:
     return film.select("film_id", array_literal_text("special_features").alias("special_features"))
+
+
+def film_stock(t: Tables) -> DataFrame:
+    """Per film and store: copies, copies on the shelf and copies out."""
+    return (inventory_in_stock(t).groupBy("film_id", "store_id")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count_if(F.col("in_stock")).alias("in_stock"),
+                 F.count_if(~F.col("in_stock")).alias("out")))
+
+
+FILM_STOCK_SQL = """
+WITH s AS (SELECT i.film_id, i.store_id,
+                  NOT EXISTS (SELECT 1 FROM rental r WHERE r.inventory_id = i.inventory_id
+                              AND r.return_date IS NULL) AS in_stock
+           FROM inventory i)
+SELECT film_id, store_id, COUNT(*) AS copies, COUNT(*) FILTER (WHERE in_stock) AS in_stock,
+       COUNT(*) FILTER (WHERE NOT in_stock) AS out
+FROM s GROUP BY film_id, store_id
+"""
+
+
+def run_film_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return film_stock(Tables(spark, tables_dir))
