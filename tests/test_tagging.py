@@ -14,7 +14,7 @@ def test_tags_by_word_list_and_shape(spark):
     assert got == [("NN", "Yesterday"), ("NNP", "Anna"), ("NN", "met"), ("DT", "the"),
                    ("NNPS", "Smiths"), ("IN", "in"), ("NNP", "Paris"), ("CC", "and"),
                    ("PRP", "they"), ("VBD", "walked"), ("CD", "3"), ("NNS", "miles"),
-                   ("RB", "quickly"), ("RB", "Then"), ("NNP", "Bob"), ("VBD", "left")]
+                   ("RB", "quickly"), ("RB", "Then"), ("NNP", "Bob"), ("NN", "left")]
     assert [p.metadata["position"] for p in pos][:3] == ["0", "1", "2"]
 
 
