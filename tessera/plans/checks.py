@@ -140,6 +140,25 @@ REFERENCES_SQL = "\nUNION ALL\n".join(
     for c, cc, p, pc in REFERENCES)
 
 
+def _in_list(values):
+    return ", ".join("'" + v + "'" for v in values)
+
+
+DOMAIN_SQL = f"""
+SELECT 'film_rating' AS rule, 'film' AS table_name, COUNT(*) FILTER (WHERE rating NOT IN ({_in_list(FILM_RATINGS)})) AS observed FROM film
+UNION ALL SELECT 'film_features', 'film', COUNT(*) FILTER (WHERE len(list_filter(special_features,
+    lambda x: x IS NOT NULL AND x NOT IN ({_in_list(FILM_FEATURES)}))) > 0) FROM film
+UNION ALL SELECT 'log_level', 'activity_log', COUNT(*) FILTER (WHERE level NOT IN ({_in_list(LOG_LEVELS)})) FROM activity_log
+UNION ALL SELECT 'log_method', 'activity_log', COUNT(*) FILTER (WHERE method NOT IN ({_in_list(LOG_METHODS)})) FROM activity_log
+UNION ALL SELECT 'trip_usertype', 'bike_trips', COUNT(*) FILTER (WHERE usertype NOT IN ({_in_list(TRIP_USERTYPES)})) FROM bike_trips
+UNION ALL SELECT 'trip_birthyear', 'bike_trips', COUNT(*) FILTER (WHERE NOT (birthyear BETWEEN 1900 AND 2018)) FROM bike_trips
+UNION ALL SELECT 'payment_amount', 'rental_payment', COUNT(*) FILTER (WHERE amount < 0) FROM rental_payment
+UNION ALL SELECT 'category_name', 'film_category', COUNT(*) FILTER (WHERE length(name) > 25) FROM film_category
+UNION ALL SELECT 'customer_first_name', 'rental_customer', COUNT(*) FILTER (WHERE length(first_name) > 45) FROM rental_customer
+"""
+DOMAIN_SQL = f"SELECT rule, table_name, observed, observed = 0 AS passed FROM ({DOMAIN_SQL})"
+
+
 def run_check_has_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return has_rows_report(Tables(spark, tables_dir))
 

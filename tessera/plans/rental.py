@@ -325,6 +325,26 @@ def nicer_film_list(t: Tables) -> DataFrame:
     return film_list(t, proper_case=True)
 
 
+def _film_list_sql(name: str) -> str:
+    return f"""
+WITH casts AS (
+    SELECT film_id, string_agg(name, ', ' ORDER BY name) AS actors
+    FROM (SELECT DISTINCT ON (film_id, actor_id) film_id, actor_id, {name} AS name
+          FROM film_actor WHERE film_id IS NOT NULL)
+    GROUP BY film_id)
+SELECT f.film_id AS fid, f.title, f.description, c.name AS category, f.rental_rate AS price, f.length,
+       f.rating, casts.actors
+FROM (SELECT DISTINCT film_id, name FROM film_category) c JOIN film f ON c.film_id = f.film_id
+JOIN casts ON casts.film_id = f.film_id
+"""
+
+
+FILM_LIST_SQL = _film_list_sql("first_name || ' ' || last_name")
+NICER_FILM_LIST_SQL = _film_list_sql(
+    "upper(left(first_name, 1)) || lower(substr(first_name, 2)) || ' ' || "
+    "upper(left(last_name, 1)) || lower(substr(last_name, 2))")
+
+
 def run_film_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return film_list(Tables(spark, tables_dir))
 
@@ -351,6 +371,20 @@ def actor_info(t: Tables) -> DataFrame:
     return actors.join(info, "actor_id", "left").select("actor_id", "first_name", "last_name", "film_info")
 
 
+ACTOR_INFO_SQL = """
+WITH links AS (SELECT DISTINCT actor_id, film_id FROM film_actor WHERE film_id IS NOT NULL),
+t AS (SELECT l.actor_id, fc.name AS category, f.title FROM links l
+      JOIN film f ON f.film_id = l.film_id
+      JOIN (SELECT DISTINCT film_id, name FROM film_category) fc ON fc.film_id = l.film_id),
+e AS (SELECT actor_id, category || ': ' || string_agg(title, ', ' ORDER BY title) AS entry
+      FROM t GROUP BY actor_id, category),
+info AS (SELECT actor_id, string_agg(entry, ', ' ORDER BY entry) AS film_info FROM e GROUP BY actor_id),
+a AS (SELECT actor_id, first(first_name) AS first_name, first(last_name) AS last_name
+      FROM film_actor GROUP BY actor_id)
+SELECT a.actor_id, a.first_name, a.last_name, info.film_info FROM a LEFT JOIN info ON info.actor_id = a.actor_id
+"""
+
+
 def run_actor_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return actor_info(Tables(spark, tables_dir))
 

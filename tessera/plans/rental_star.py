@@ -269,3 +269,14 @@ def run_rental_sales_star(spark: SparkSession, tables_dir: str, out: str | None
     """Build and store the sales star under ``out`` (a fresh run folder by default)."""
     out = out or run_folder(spark, "rental_sales_star")
     return build_sales_star(Tables(spark, tables_dir), out, as_of)
+
+
+DIM_MOVIE_SQL = r"""
+SELECT film_id AS movie_key, film_id, title, description, release_year, language, original_language,
+       rental_duration, length, rating,
+       CASE WHEN special_features IS NULL THEN NULL ELSE '{' || array_to_string(list_transform(special_features,
+            lambda x: CASE WHEN regexp_matches(x, '[\s,"{}\\]') OR x = '' THEN
+                '"' || replace(replace(x, '\', '\\'), '"', '\"') || '"' ELSE x END), ',') || '}' END
+       AS special_features
+FROM film
+"""

@@ -19,3 +19,11 @@ def word_count(docs: DataFrame, col: str = "text") -> DataFrame:
 
 def run_word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(read_table(spark, tables_dir, "documents"))
+
+
+WORD_COUNT_DOCUMENTS_SQL = r"""
+SELECT word, COUNT(*) AS count FROM (
+    SELECT unnest(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS word
+    FROM documents WHERE text IS NOT NULL)
+GROUP BY word
+"""
