@@ -4,11 +4,27 @@ month.  Only these functions touch storage for the jobs."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
+def run_concurrently(*writes) -> None:
+    """Run independent write actions (zero-argument callables) as concurrent
+    Spark jobs, so small jobs share the executors instead of queueing; the
+    first error is raised after all have finished."""
+    if len(writes) <= 1:
+        for w in writes:
+            w()
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 def cluster_for_partitions(df: DataFrame, partition_by: list[str],
                            tasks: int | None = None) -> DataFrame:
     """Arrange rows for a directory-partitioned write.

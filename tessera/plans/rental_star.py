@@ -17,7 +17,7 @@ from tessera.functions.text import array_literal_text
 from tessera.functions.time import date_key, ntz
 from tessera.operators import quality
 from tessera.operators.relational import bounded_broadcast, top_k
-from tessera.operators.tables import write_parquet
+from tessera.operators.tables import run_concurrently, write_parquet
 from tessera.plans.rental import MONEY, sales
 from tessera.session import run_folder
 from tessera.sources.tables import Tables
@@ -134,11 +134,10 @@ def build_sales_star(t: Tables, out: str, as_of: dt.datetime = DEFAULT_AS_OF) ->
     spark = t.spark
     dims = {"dim_date": dim_date(t), "dim_customer": dim_customer(t, as_of),
             "dim_movie": dim_movie(t), "dim_store": dim_store(t, as_of)}
-    for name, df in dims.items():
-        write_parquet(df, f"{out}/{name}")
     fact = fact_sales(t).select(F.col("payment_id").alias("sales_key"), "date_key",
                                 "customer_key", "movie_key", "store_key", "sales_amount")
-    write_parquet(fact, f"{out}/fact_sales")
+    run_concurrently(*[(lambda n=name, d=df: write_parquet(d, f"{out}/{n}"))
+                       for name, df in list(dims.items()) + [("fact_sales", fact)]])
     stored = {name: spark.read.parquet(f"{out}/{name}") for name in list(dims) + ["fact_sales"]}
     f = stored["fact_sales"]
     quality.enforce(quality.references([
