@@ -347,3 +347,47 @@ PLAYS_BY_HOUR_SQL_SQL = PLAYS_BY_HOUR_SQL
 
 def run_plays_by_hour_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays_by_hour_sql(spark, read_table(spark, tables_dir, "activity_log"))
+
+
+def session_summary(log: DataFrame) -> DataFrame:
+    """Per signed-in (user, session): events, plays, first and last event
+    time and the span between them in milliseconds."""
+    return (signed_in(log).groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("page") == NEXT_SONG).alias("plays"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .withColumn("span_ms", F.col("last_ts") - F.col("first_ts")))
+
+
+SESSION_SUMMARY_SQL = """
+SELECT userId AS user_id, sessionId AS session_id, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays, MIN(ts) AS first_ts, MAX(ts) AS last_ts,
+       MAX(ts) - MIN(ts) AS span_ms
+FROM activity_log WHERE userId IS NOT NULL AND userId <> '' GROUP BY userId, sessionId
+"""
+
+
+def run_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_summary(read_table(spark, tables_dir, "activity_log"))
+
+
+def daily_active_users(log: DataFrame) -> DataFrame:
+    """Per UTC day: distinct signed-in users, events and plays."""
+    day = F.to_date(F.timestamp_millis("ts")).alias("day")
+    signed = F.when(F.col("userId") != "", F.col("userId"))
+    return (log.groupBy(day)
+            .agg(F.count_distinct(signed).alias("active_users"), F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("page") == NEXT_SONG).alias("plays"))
+            .orderBy("day"))
+
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(epoch_ms(ts) AS DATE) AS day,
+       COUNT(DISTINCT CASE WHEN userId <> '' THEN userId END) AS active_users, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM activity_log GROUP BY 1 ORDER BY 1
+"""
+
+
+def run_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_active_users(read_table(spark, tables_dir, "activity_log"))
