@@ -4,7 +4,8 @@ endpoints and response sizes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import top_k
@@ -20,40 +21,69 @@ CLF_PATTERN = (r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S
 _SPARK_PATTERN = "(?U)" + CLF_PATTERN
 FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
           "response_code", "content_size"]
+REQUEST_COLUMNS = ["host", "client_identd", "user_id", "date_time", "ts", "method", "endpoint",
+                   "protocol", "response_code", "content_size"]
 
 
-def split_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted requests, rejected lines).  Together they hold every line once."""
-    ok = F.coalesce(F.col("line").rlike(_SPARK_PATTERN), F.lit(False))
-    flagged = lines.withColumn("_ok", ok)
-    rejects = flagged.where(~F.col("_ok")).select("line")
+def _accepted() -> Column:
+    return F.coalesce(F.col("line").rlike(_SPARK_PATTERN), F.lit(False))
+
+
+def _request_columns() -> list[Column]:
+    """The typed request fields of a line known to match, in output order."""
     g = {name: F.regexp_extract("line", _SPARK_PATTERN, i + 1) for i, name in enumerate(FIELDS)}
     size = g["content_size"]
-    accepted = flagged.where(F.col("_ok")).select(
-        g["host"].alias("host"), g["client_identd"].alias("client_identd"),
-        g["user_id"].alias("user_id"), g["date_time"].alias("date_time"),
-        F.expr(f"try_to_timestamp(regexp_extract(line, '{_sql_escape(_SPARK_PATTERN)}', 4), "
-               f"'dd/MMM/yyyy:HH:mm:ss Z')").alias("ts"),
-        g["method"].alias("method"), g["endpoint"].alias("endpoint"), g["protocol"].alias("protocol"),
-        g["response_code"].cast("int").alias("response_code"),
-        F.when(size == "-", F.lit(0).cast("bigint"))
-         .when(size.rlike(r"^[0-9]+$"), F.expr(
-             f"try_cast(regexp_extract(line, '{_sql_escape(_SPARK_PATTERN)}', 9) AS BIGINT)"))
-         .alias("content_size"))
+    typed = {
+        "ts": F.try_to_timestamp(g["date_time"], F.lit("dd/MMM/yyyy:HH:mm:ss Z")),
+        "response_code": g["response_code"].cast("int"),
+        "content_size": F.when(size == "-", F.lit(0).cast("bigint"))
+                         .when(size.rlike(r"^[0-9]+$"), F.expr("try_cast(_size AS BIGINT)")),
+    }
+    cols = []
+    for name in REQUEST_COLUMNS:
+        c = typed.get(name, g.get(name))
+        cols.append(c.alias(name))
+    return cols
+
+
+def _with_size_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_size", F.regexp_extract("line", _SPARK_PATTERN, 9))
+
+
+def split_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted requests, rejected lines), lazily.  Together they hold every
+    line once."""
+    flagged = lines.withColumn("_ok", _accepted())
+    accepted = _with_size_text(flagged.where(F.col("_ok"))).select(*_request_columns())
+    rejects = flagged.where(~F.col("_ok")).select("line")
     return accepted, rejects
 
 
-def _sql_escape(pattern: str) -> str:
-    return pattern.replace("\\", "\\\\").replace("'", "\\'")
+def parse_access_log(lines: DataFrame, out: str) -> DataFrame:
+    """Parse every line once and store both outputs under ``out`` in one
+    pass: ``accepted=true`` holds the typed requests, ``accepted=false`` the
+    rejected lines unchanged.  Returns the stored requests."""
+    flagged = _with_size_text(lines.withColumn("accepted", _accepted()))
+    both = flagged.select(
+        "accepted", F.when(~F.col("accepted"), F.col("line")).alias("line"),
+        *[F.when(F.col("accepted"), c).alias(n) for n, c in zip(REQUEST_COLUMNS, _request_columns())])
+    write_parquet(both, out, partition_by=["accepted"])
+    spark = lines.sparkSession
+    return read_stored(spark, out, "accepted=true", REQUEST_COLUMNS)
+
+
+def read_stored(spark: SparkSession, out: str, part: str, cols: list[str]) -> DataFrame:
+    """One side of a stored parse; an empty side has no folder and reads as
+    an empty frame."""
+    try:
+        return spark.read.parquet(f"{out}/{part}").select(*cols)
+    except AnalysisException:
+        return spark.read.parquet(out).where(F.lit(False)).select(*cols)
 
 
-def parse_access_log(lines: DataFrame, reject_path: str | None = None) -> DataFrame:
-    """Typed requests; when ``reject_path`` is given the rejected lines are
-    written there."""
-    accepted, rejects = split_requests(lines)
-    if reject_path:
-        write_parquet(rejects, reject_path)
-    return accepted
+def rejected_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The rejected lines stored by ``parse_access_log``."""
+    return read_stored(spark, out, "accepted=false", ["line"])
 
 
 def top_requests(requests: DataFrame, by: str, k: int = 10) -> DataFrame:
@@ -72,7 +102,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_parse_access_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "parse_access_log")
-    return parse_access_log(_lines(spark, tables_dir), f"{out}/rejects")
+    return parse_access_log(_lines(spark, tables_dir), out)
 
 
 def run_top_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:

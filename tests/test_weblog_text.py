@@ -56,3 +56,12 @@ def test_fulltext_terms(spark):
     assert got == [1, 3]
     terms = films.select(ascii_terms(F.lit("Ab-c9 d")).alias("t")).first().t
     assert terms == ["ab", "c9", "d"]
+
+
+def test_stored_parse_keeps_every_line_once(spark, tmp_path):
+    lines = spark.createDataFrame([(l,) for l in LINES], "line string")
+    out = str(tmp_path / "parsed")
+    stored = weblog.parse_access_log(lines, out)
+    lazy, _ = weblog.split_requests(lines)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, lazy.collect()), key=str)
+    assert sorted(r.line for r in weblog.rejected_lines(spark, out).collect()) == sorted(LINES[4:])
