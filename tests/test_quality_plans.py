@@ -67,3 +67,32 @@ def test_bucketed_fact_joins_parts_without_moving_rows(spark, tmp_path):
         assert benchmark.daily_revenue(stored["lineorder"], stored["part"]).count() == 31
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_running_count_never_windows_a_whole_user(spark, sf001):
+    plan = _plan(activity.user_downgrade_phase(read_table(spark, sf001, "activity_log")))
+    windows = [line.strip() for line in plan.splitlines() if "Window [" in line]
+    # Event rows are windowed per (user, time bucket); only the small table of
+    # per-bucket totals is windowed per user.
+    rows = [w for w in windows if "sum(_flag" in w]
+    totals = [w for w in windows if "sum(_m" in w]
+    assert rows and all("], [user_id#" in w and "_bucket#" in w.split("], [")[1] for w in rows)
+    assert totals and all("sum(_flag" not in w for w in totals)
+
+
+def test_hot_user_is_split_over_buckets(spark):
+    from tessera.operators.windows import count_markers_from_here
+    # One made-up user holds a third of the rows.
+    rows = [("hot" if i % 3 == 0 else f"u{i % 50}", i * 1000, i % 17 == 0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, ts long, m boolean")
+    staged = df.withColumn("_bucket", F.floor(F.col("ts") / 60_000))
+    groups = staged.where(F.col("k") == "hot").select("_bucket").distinct().count()
+    assert groups > 40          # the hot user's rows fall into many window partitions
+    got = {(r.k, r.ts): r.phase for r in count_markers_from_here(df, ["k"], "ts", F.col("m"), "phase",
+                                                                 bucket=60_000).collect()}
+    hot = sorted((ts, m) for k, ts, m in rows if k == "hot")
+    suffix, expect = 0, {}
+    for ts, m in reversed(hot):
+        suffix += m
+        expect[ts] = suffix
+    assert all(got[("hot", ts)] == expect[ts] for ts, _ in hot)
