@@ -103,3 +103,35 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def conform_schema(df: DataFrame, schema: str, defaults: dict | None = None) -> DataFrame:
+    """Rows shaped to a target table: columns matched by name without regard
+    to case, cast to the target types (an empty string becomes NULL before a
+    non-text cast; values that do not fit become NULL), and columns missing
+    from ``df`` filled from ``defaults`` or NULL."""
+    spark = df.sparkSession
+    target = spark.createDataFrame([], schema).schema
+    by_lower = {c.lower(): c for c in df.columns}
+    cols = []
+    for field in target.fields:
+        kind = field.dataType.simpleString()
+        source = by_lower.get(field.name.lower())
+        if source is None:
+            value = (defaults or {}).get(field.name)
+            cols.append(F.lit(value).cast(kind).alias(field.name))
+            continue
+        c = F.col(source)
+        if kind != "string" and dict(df.dtypes)[source] == "string":
+            c = F.when(c != "", c)
+        cols.append(c.try_cast(kind).alias(field.name))
+    return df.select(*cols)
+
+
+def reset_tables(spark: SparkSession, root: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
+    """Leave an empty typed table for every (name, DDL schema) under ``root``."""
+    out = {}
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/{name}")
+        out[name] = spark.read.parquet(f"{root}/{name}")
+    return out
