@@ -76,7 +76,11 @@ def save_bucketed(df: DataFrame, name: str, path: str, buckets: int,
     """
     spark = df.sparkSession
     if bucket_by:
-        w = df.write.mode("overwrite").option("path", path).bucketBy(buckets, *bucket_by)
+        # Hashing rows into the bucket count first gives each task exactly one
+        # bucket, so the table has one file per bucket instead of one per
+        # (task, bucket).
+        clustered = df.repartition(buckets, *[F.col(c) for c in bucket_by])
+        w = clustered.write.mode("overwrite").option("path", path).bucketBy(buckets, *bucket_by)
         if sort_by:
             w = w.sortBy(*sort_by)
         w.format("parquet").saveAsTable(name)
