@@ -22,7 +22,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,17 +46,22 @@ def get_spark(app_name: str = "tessera", master: str | None = None,
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def ensure_work_root(spark: SparkSession) -> str:
     """Return the shared folder for stored tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir``.  Only when it is unset (local runs) a
-    fresh scratch folder is created and registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir``.  Only when it is unset (a laptop or a
+    test run) a scratch folder is created for this application and
+    registered as the checkpoint folder; the setting itself is left alone.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="tessera-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        app = sc.applicationId
+        root = _LOCAL_ROOTS.get(app) or tempfile.mkdtemp(prefix="tessera-work-")
+        _LOCAL_ROOTS[app] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,9 +1,10 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tessera.session import ensure_work_root
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,10 +14,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="tessera-test-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    ensure_work_root(session)
     yield session
 
 
