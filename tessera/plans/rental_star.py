@@ -279,3 +279,12 @@ SELECT film_id AS movie_key, film_id, title, description, release_year, language
        AS special_features
 FROM film
 """
+
+
+RENTAL_SALES_STAR_SQL = """
+SELECT p.payment_id AS sales_key, CAST(strftime(p.payment_date, '%Y%m%d') AS INTEGER) AS date_key,
+       p.customer_id AS customer_key, i.film_id AS movie_key, i.store_id AS store_key,
+       p.amount AS sales_amount
+FROM rental_payment p JOIN rental r ON p.rental_id = r.rental_id
+JOIN inventory i ON r.inventory_id = i.inventory_id
+"""

@@ -65,3 +65,41 @@ def test_stored_parse_keeps_every_line_once(spark, tmp_path):
     lazy, _ = weblog.split_requests(lines)
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, lazy.collect()), key=str)
     assert sorted(r.line for r in weblog.rejected_lines(spark, out).collect()) == sorted(LINES[4:])
+
+
+def _python_parse(lines):
+    """Brute-force parse with Python's re, whose classes are Unicode-aware."""
+    import datetime as dt
+    pattern = re.compile(weblog.CLF_PATTERN)
+    out = []
+    for line in lines:
+        m = pattern.match(line) if line is not None else None
+        if not m:
+            continue
+        g = m.groups()
+        size = 0 if g[8] == "-" else (int(g[8]) if g[8].isascii() and g[8].isdigit() else None)
+        try:
+            ts = dt.datetime.strptime(g[3], "%d/%b/%Y:%H:%M:%S %z").astimezone(dt.timezone.utc).replace(tzinfo=None)
+        except ValueError:
+            ts = None
+        out.append((g[0], g[1], g[2], g[3], ts, g[4], g[5], g[6], int(g[7]) if g[7].isascii() else None, size))
+    return out
+
+
+def test_log_jobs_match_brute_force(spark, sf001):
+    import collections
+    import pyarrow.parquet as pq
+    lines = pq.read_table(f"{sf001}/access_log.parquet").column("line").to_pylist()
+    expected = _python_parse(lines)
+    frame = weblog._lines(spark, sf001)
+    accepted, rejected = weblog.split_requests(frame)
+    assert collections.Counter(map(tuple, accepted.collect())) == collections.Counter(expected)
+    assert rejected.count() + len(expected) == len(lines)
+    hosts = collections.Counter(e[0] for e in expected)
+    assert [tuple(r) for r in weblog.run_top_hosts(spark, sf001).collect()] == \
+        sorted(hosts.items(), key=lambda x: (-x[1], x[0]))[:10]
+    ends = collections.Counter(e[6] for e in expected)
+    assert [tuple(r) for r in weblog.run_top_endpoints(spark, sf001).collect()] == \
+        sorted(ends.items(), key=lambda x: (-x[1], x[0]))[:10]
+    big = sorted(((e[6], e[9]) for e in expected), key=lambda x: (x[1] is None, -(x[1] or 0), x[0]))[:10]
+    assert [tuple(r) for r in weblog.run_largest_responses(spark, sf001).collect()] == big
