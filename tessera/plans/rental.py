@@ -357,8 +357,8 @@ def actor_info(t: Tables) -> DataFrame:
     """Per actor: 'Category: title, title, ...' entries joined by ', ';
     NULL when none of the actor's films has a category."""
     fa = t.film_actor
-    actors = fa.groupBy("actor_id").agg(F.first("first_name").alias("first_name"),
-                                        F.first("last_name").alias("last_name"))
+    actors = fa.groupBy("actor_id").agg(F.min("first_name").alias("first_name"),
+                                        F.min("last_name").alias("last_name"))
     links = (fa.where(F.col("film_id").isNotNull()).select("actor_id", "film_id").dropDuplicates()
              .join(t.film.select("film_id", "title"), "film_id")
              .join(t.film_category.select("film_id", F.col("name").alias("category")).dropDuplicates(),
@@ -379,7 +379,7 @@ t AS (SELECT l.actor_id, fc.name AS category, f.title FROM links l
 e AS (SELECT actor_id, category || ': ' || string_agg(title, ', ' ORDER BY title) AS entry
       FROM t GROUP BY actor_id, category),
 info AS (SELECT actor_id, string_agg(entry, ', ' ORDER BY entry) AS film_info FROM e GROUP BY actor_id),
-a AS (SELECT actor_id, first(first_name) AS first_name, first(last_name) AS last_name
+a AS (SELECT actor_id, min(first_name) AS first_name, min(last_name) AS last_name
       FROM film_actor GROUP BY actor_id)
 SELECT a.actor_id, a.first_name, a.last_name, info.film_info FROM a LEFT JOIN info ON info.actor_id = a.actor_id
 """
@@ -498,10 +498,13 @@ def rewards_report(t: Tables, min_monthly_purchases: int = 3,
     y, m = as_of.year, as_of.month - months_back
     while m < 1:
         y, m = y - 1, m + 12
-    start = dt.date(y, m, 1)
-    end = dt.date(y + (m == 12), m % 12 + 1, 1)
-    day = F.to_date("payment_date")
-    qualifying = (t.rental_payment.where((day >= F.lit(start)) & (day < F.lit(end)))
+    start = dt.datetime(y, m, 1)
+    end = dt.datetime(y + (m == 12), m % 12 + 1, 1)
+    # A payment's date is in the month exactly when its timestamp is in
+    # [first midnight, next month's first midnight): a range on the stored
+    # column, which the scan can use.
+    in_month = (F.col("payment_date") >= ntz(start)) & (F.col("payment_date") < ntz(end))
+    qualifying = (t.rental_payment.where(in_month)
                   .groupBy("customer_id")
                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"))
                   .where((F.col("_n") > min_monthly_purchases)

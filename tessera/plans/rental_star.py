@@ -160,7 +160,7 @@ def star_sales(t: Tables) -> DataFrame:
     movie = bounded_broadcast(dim_movie(t).select("movie_key", "rating"))
     store = bounded_broadcast(dim_store(t).select("store_key", F.col("city").alias("store_city")))
     return (f.join(movie, "movie_key").join(store, "store_key")
-             .withColumn("day", F.dayofmonth(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))))
+             .withColumn("day", (F.col("date_key") % 100).cast("int")))
 
 
 def _with_customer(t: Tables, s: DataFrame, cols: list[str]) -> DataFrame:
