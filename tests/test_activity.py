@@ -86,3 +86,18 @@ def test_star_variants_differ_as_designed(spark, log, tmp_path):
     assert row.where(F.col("song_id").isNotNull()).count() == 0   # no exact-duration match
     checked = activity_star.build_checked_star(log, catalog, str(tmp_path / "ck"))
     assert checked.where(F.col("songid").isNotNull()).count() == 5 * 2  # floor(200.x) == 200
+
+
+def test_playlist_rows_of_a_session_are_contiguous_and_ordered(spark, sf001):
+    from tessera.plans import keyed
+    from tessera.sources.tables import read_table
+    rows = keyed.song_playlist_session(read_table(spark, sf001, "activity_log")).collect()
+    seen, last = set(), None
+    for r in rows:
+        key = (r.user_id, r.session_id)
+        if key != (last[0] if last else None):
+            assert key not in seen
+            seen.add(key)
+        else:
+            assert r.item_in_session > last[1]
+        last = (key, r.item_in_session)
