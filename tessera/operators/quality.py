@@ -64,18 +64,28 @@ def references(pairs: list[tuple[str, DataFrame, str, str, DataFrame, str]]) ->
     """Orphan count per (child, parent) pair; a NULL child key is no orphan.
 
     ``pairs`` holds (child label, child frame, child column, parent label,
-    parent frame, parent column).  The parent side is reduced to its distinct
-    keys before the anti-join.
+    parent frame, parent column).  Pairs with the same parent label share
+    one scan of its distinct keys and one anti-join: the children's keys are
+    stacked with their pair label first.  Pairs without orphans report 0.
     """
-    parts = []
-    for child_label, child, ccol, parent_label, parent, pcol in pairs:
+    spark = pairs[0][1].sparkSession
+    groups: dict[str, list] = {}
+    for pair in pairs:
+        groups.setdefault(pair[3], []).append(pair)
+    counted = []
+    for members in groups.values():
+        parent, pcol = members[0][4], members[0][5]
         keys = parent.select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        orphans = (child.select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
-                        .join(keys, "_k", "left_anti")
-                        .agg(F.count(F.lit(1)).alias("observed")))
-        parts.append(orphans.select(F.lit(child_label).alias("child"),
-                                    F.lit(parent_label).alias("parent"), "observed"))
-    return stack_frames(*parts).withColumn("passed", F.col("observed") == 0)
+        children = stack_frames(*[
+            child.select(F.lit(f"{c}\u0000{p}").alias("_pair"), F.col(ccol).alias("_k"))
+            for c, child, ccol, p, _, _ in members])
+        counted.append(children.where(F.col("_k").isNotNull()).join(keys, "_k", "left_anti")
+                       .groupBy("_pair").agg(F.count(F.lit(1)).alias("observed")))
+    labels = spark.createDataFrame([(f"{c}\u0000{p}", c, p) for c, _, _, p, _, _ in pairs],
+                                   "_pair string, child string, parent string")
+    return (labels.join(stack_frames(*counted), "_pair", "left")
+            .select("child", "parent", F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed"))
+            .withColumn("passed", F.col("observed") == 0))
 
 
 def domain(rules: list[tuple[str, str, DataFrame, Column]]) -> DataFrame:
