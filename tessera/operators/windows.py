@@ -54,3 +54,27 @@ def count_markers_from_here(df: DataFrame, keys: list[str], ts: str,
     joined = null_safe_join(local, later, list(keys) + ["_bucket"])
     return (joined.withColumn(out, (F.col("_local") + F.col("_later")).cast("bigint"))
                   .drop("_flag", "_bucket", "_local", "_later"))
+
+
+def previous_value(df: DataFrame, keys: list[str], ts: str, order: list[str], value: str,
+                   out: str, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Per row, ``value`` of the row before it within its key, in the total
+    order (ts, *order); NULL for a key's first row.
+
+    Same split as ``count_markers_from_here``: a lag inside each (key, time
+    bucket), and for a bucket's first row the last value of the key's
+    previous non-empty bucket, taken from a per-bucket table.
+    """
+    staged = df.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket)))
+    sort = [F.col(ts)] + [F.col(c) for c in order]
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*sort)
+    local = (staged.withColumn("_rn", F.row_number().over(w))
+                   .withColumn("_lag", F.lag(value).over(w)))
+    last = (staged.groupBy(*keys, "_bucket")
+            .agg(F.max(F.struct(*[F.col(c) for c in [ts] + order], F.col(value).alias("_v")))
+                 .alias("_last")))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    before = last.select(*keys, "_bucket", F.lag("_last._v").over(wb).alias("_before"))
+    joined = null_safe_join(local, before, list(keys) + ["_bucket"])
+    return (joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_lag")))
+                  .drop("_bucket", "_rn", "_lag", "_before"))

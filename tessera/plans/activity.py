@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.keys import dense_ids
 from tessera.operators.relational import top_k, top_with_ties
-from tessera.operators.windows import count_markers_from_here
+from tessera.operators.windows import count_markers_from_here, previous_value
 from tessera.sources.tables import read_table
 
 NEXT_SONG = "NextSong"
@@ -391,3 +391,30 @@ FROM activity_log GROUP BY 1 ORDER BY 1
 
 def run_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_active_users(read_table(spark, tables_dir, "activity_log"))
+
+
+def level_changes(log: DataFrame) -> DataFrame:
+    """Per signed-in user: upgrades (free to paid) and downgrades (paid to
+    free) between consecutive events in (ts, sessionId, itemInSession) order;
+    events tied on all three are ordered by level."""
+    events = signed_in(log).select(F.col("userId").alias("user_id"), "ts", "sessionId",
+                                   "itemInSession", "level")
+    paired = previous_value(events, ["user_id"], "ts", ["sessionId", "itemInSession", "level"],
+                            "level", "previous_level")
+    return (paired.groupBy("user_id")
+            .agg(F.count_if((F.col("previous_level") == "free") & (F.col("level") == "paid")).alias("upgrades"),
+                 F.count_if((F.col("previous_level") == "paid") & (F.col("level") == "free")).alias("downgrades")))
+
+
+LEVEL_CHANGES_SQL = """
+WITH e AS (SELECT userId, level, LAG(level) OVER (PARTITION BY userId
+               ORDER BY ts, sessionId, itemInSession, level) AS prev
+           FROM activity_log WHERE userId IS NOT NULL AND userId <> '')
+SELECT userId AS user_id, COUNT(*) FILTER (WHERE prev = 'free' AND level = 'paid') AS upgrades,
+       COUNT(*) FILTER (WHERE prev = 'paid' AND level = 'free') AS downgrades
+FROM e GROUP BY userId
+"""
+
+
+def run_level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return level_changes(read_table(spark, tables_dir, "activity_log"))

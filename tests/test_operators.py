@@ -92,3 +92,18 @@ def test_upsert_columns_first_and_last(spark):
 def test_top_with_ties_keeps_all(spark):
     df = spark.createDataFrame([Row(a="x", n=3), Row(a="y", n=3), Row(a="z", n=1)])
     assert sorted(r.a for r in top_with_ties(df, "n").collect()) == ["x", "y"]
+
+
+def test_previous_value_across_buckets(spark):
+    from tessera.operators.windows import previous_value
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice(["a", "b"]), rnd.choice([0, 1, 2, 50, 51, 200, 201, 202]) * 10 + rnd.randint(0, 3),
+             rnd.choice(["free", "paid", None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, k string, ts long, v string")
+    got = {r.id: r.prev for r in previous_value(df, ["k"], "ts", ["id"], "v", "prev", bucket=25).collect()}
+    expect = {}
+    for key in {"a", "b"}:
+        ordered = sorted((r for r in rows if r[1] == key), key=lambda r: (r[2], r[0]))
+        for before, row in zip([None] + ordered, ordered):
+            expect[row[0]] = None if before is None else before[3]
+    assert got == expect
