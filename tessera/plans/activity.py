@@ -97,7 +97,7 @@ def user_timeline(log: DataFrame, user_id: str | None = None) -> DataFrame:
     running count, so only that user's events are windowed.
     """
     if user_id is None:
-        mine = log.join(F.broadcast(busiest_user(log)), "userId", "left_semi")
+        mine = log.join(F.broadcast(busiest_user(log)), "userId", "left_semi")  # one row
     else:
         mine = log.where(F.col("userId") == F.lit(user_id))
     # ts and item order the timeline; the rest only make ties repeatable.

@@ -191,7 +191,7 @@ def olap_dice(t: Tables, ratings=("PG-13", "PG"), store_ids=(1, 2), days=(1, 15,
     cities = (t.rental_store.where(F.col("store_id").isin(*store_ids))
               .select(F.col("city").alias("store_city")).distinct())
     s = (star_sales(t).where(F.col("rating").isin(*ratings) & F.col("day").isin(*days))
-         .join(F.broadcast(cities), "store_city", "left_semi"))
+         .join(F.broadcast(cities), "store_city", "left_semi"))  # at most one city per store id
     g = revenue_by(s, ["day", "rating", "store_city"]).withColumnRenamed("store_city", "city")
     return _top20(g, ["day", "rating", "city"])
 
