@@ -86,3 +86,12 @@ def test_gzip_single_and_parts_agree(spark, sf001, tmp_path):
     b = sorted(r.line for r in ingest.stage_log_parts(spark, str(tmp_path / "one"), 4).collect())
     assert a == b == sorted(r.value for r in lines.collect())
     assert any(os.path.getsize(p) > 0 for p in map(str, (tmp_path / "one").iterdir()))
+
+
+def test_file_manifest_lists_every_file_with_its_size(spark, tmp_path):
+    (tmp_path / "y=1").mkdir()
+    (tmp_path / "y=1" / "a.json").write_text("x" * 10)
+    (tmp_path / "b.json").write_text("yz")
+    (tmp_path / "empty.json").write_text("")      # zero-length files are not listed
+    got = {r.path.split("/")[-1]: r.size for r in files.file_manifest(spark, str(tmp_path)).collect()}
+    assert got == {"a.json": 10, "b.json": 2}
