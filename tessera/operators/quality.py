@@ -8,7 +8,6 @@ table (one row per check) is brought to the driver.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from tessera.operators.normal_forms import denormalize, normalize_1nf, normalize_2nf
 from tessera.operators.tables import conform_schema, reset_tables
