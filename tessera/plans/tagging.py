@@ -91,18 +91,21 @@ def _token_triples(toks: Column) -> Column:
 
 
 def pos_tags(toks: Column) -> Column:
-    """array<struct<result: tag, metadata: map(word, token, position)>>."""
-    def annotate(t, i):
+    """array<struct<result: tag, metadata: map(word -> the token without its
+    edge punctuation)>>, one element per token in order (the array index is
+    the token's position)."""
+    def annotate(t):
         return F.struct(_tag(t["token"], t["previous"], t["core"]).alias("result"),
-                        F.create_map(F.lit("word"), t["core"], F.lit("token"), t["token"],
-                                     F.lit("position"), i.cast("string")).alias("metadata"))
+                        F.create_map(F.lit("word"), t["core"]).alias("metadata"))
     return F.transform(_token_triples(toks), annotate)
 
 
-def annotate_tokens(posts: DataFrame, col: str = "text") -> DataFrame:
-    """Each post with ``pos``: one tag and its metadata per token."""
-    return (posts.withColumn("_tokens", tokens(F.col(col)))
-                 .withColumn("pos", pos_tags(F.col("_tokens"))).drop("_tokens"))
+def annotate_tokens(posts: DataFrame, col: str = "text", keep_text: bool = True) -> DataFrame:
+    """Each post with ``pos``: one tag and its metadata per token.  With
+    ``keep_text=False`` the text column is dropped (the tags carry the words)."""
+    out = (posts.withColumn("_tokens", tokens(F.col(col)))
+                .withColumn("pos", pos_tags(F.col("_tokens"))).drop("_tokens"))
+    return out if keep_text else out.drop(col)
 
 
 def tagged_tokens(posts: DataFrame, col: str = "text") -> DataFrame:
@@ -126,7 +129,8 @@ def proper_noun_counts(posts: DataFrame, col: str = "text") -> DataFrame:
 
 
 def run_annotate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return annotate_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    posts = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    return annotate_tokens(posts, keep_text=False)
 
 
 def run_proper_noun_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

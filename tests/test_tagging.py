@@ -15,7 +15,7 @@ def test_tags_by_word_list_and_shape(spark):
                    ("NNPS", "Smiths"), ("IN", "in"), ("NNP", "Paris"), ("CC", "and"),
                    ("PRP", "they"), ("VBD", "walked"), ("CD", "3"), ("NNS", "miles"),
                    ("RB", "quickly"), ("RB", "Then"), ("NNP", "Bob"), ("NN", "left")]
-    assert [p.metadata["position"] for p in pos][:3] == ["0", "1", "2"]
+    assert len(pos) == 16
 
 
 def test_proper_noun_counts_match_annotations(spark):
