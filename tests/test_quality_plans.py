@@ -96,3 +96,31 @@ def test_hot_user_is_split_over_buckets(spark):
         suffix += m
         expect[ts] = suffix
     assert all(got[("hot", ts)] == expect[ts] for ts, _ in hot)
+
+
+def test_hot_partition_value_is_written_by_many_tasks(spark, tmp_path):
+    import os
+    from tessera.operators.tables import write_parquet
+    # A made-up table where one month holds a third of the rows.
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise((F.col("id") % 40) + 2).alias("month"),
+        F.col("id"))
+    out = tmp_path / "t"
+    write_parquet(rows, str(out), partition_by=["month"])
+    files = lambda m: [f for f in os.listdir(out / f"month={m}") if f.endswith(".parquet")]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files(1)) > n // 2              # the hot value is spread over most tasks
+    assert spark.read.parquet(str(out)).count() == 3000
+
+
+def test_bounded_broadcast_falls_back_above_the_bound(spark):
+    from tessera.operators.relational import bounded_broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.range(1000).withColumnRenamed("id", "k")
+        small = bounded_broadcast(spark.range(10).withColumnRenamed("id", "k"), max_rows=100)
+        big = bounded_broadcast(spark.range(500).withColumnRenamed("id", "k"), max_rows=100)
+        assert "BroadcastHashJoin" in _plan(fact.join(small, "k"))
+        assert "BroadcastHashJoin" not in _plan(fact.join(big, "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
