@@ -8,7 +8,6 @@ from the session and only filled in with a local scratch folder when unset
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,12 +70,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the work root for one run of a job."""
     root = ensure_work_root(spark)
     return f"{root}/tessera-runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
