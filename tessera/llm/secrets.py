@@ -14,7 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bound
+from tessera.llm.common import bound, staged
+from tessera.llm.personal_data import running_totals
 
 #: A candidate: 16 or more characters that keys are written with.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
@@ -24,7 +25,7 @@ NEARBY = 40
 SAMPLE = 50_000
 #: Words and word endings that mark a run of letters as language.
 DICTIONARY = ("tion", "ment", "keit", "lich", "the", "and", "ing", "ent", "ion", "est", "der", "sch", "que", "ado",
-              "con", "eur", "aux", "ble", "ung", "ein", "ich", "que", "ver", "her", "for", "all")
+              "con", "eur", "aux", "ble", "ung", "ein", "ich", "ver", "her", "for", "all")
 
 FEATURES = ["length", "changes", "digits", "capitals", "distinct", "coverage", "test_path", "key_before", "id_before",
             "assigned", "quoted"]
@@ -33,23 +34,28 @@ FEATURES = ["length", "changes", "digits", "capitals", "distinct", "coverage", "
 def secret_candidates(docs: DataFrame, path: str = "source", dictionary: tuple[str, ...] = DICTIONARY) -> DataFrame:
     """One row per candidate in ``docs`` (doc_id, text and the ``path`` column).
 
-    Returns ``doc_id, start, length, value`` and the features.  ``start`` counts
+    Returns ``doc_id, start, value`` and the features.  ``start`` counts
     characters from 0.  Null and empty texts have no candidates; a null path
     counts as plain.  Repeated rows give repeated candidates.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def located(values: Column) -> Column:
-        gaps = F.split(text, CANDIDATE, -1)
-        return F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("before"),
-                            F.slice(gaps, 2, F.size(values)).alias("after"))
+        # The text between finds has one piece more than there are finds.
+        def joined(gaps: Column) -> Column:
+            steps = F.zip_with(values, F.slice(gaps, 1, F.size(values)),
+                               lambda v, gap: (F.length(v) + F.length(gap)).cast("long"))
+            return F.arrays_zip(values.alias("value"), running_totals(steps).alias("end"),
+                                F.slice(gaps, 1, F.size(values)).alias("before"),
+                                F.slice(gaps, 2, F.size(values)).alias("after"))
+        return bound(F.split(text, CANDIDATE, -1), joined)
 
     zipped = bound(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), located)
     # Most texts hold none: only the rest are cut at their candidates.
     found = (docs.where(text.rlike(CANDIDATE))
-             .select("doc_id", F.col(path).cast("string").alias("_path"), F.posexplode(zipped).alias("_n", "_c"))
-             .select("doc_id", "_path", "_n", F.col("_c.value").alias("value"),
-                     F.length("_c.before").alias("_gap"), F.right("_c.before", F.lit(NEARBY)).alias("_before"),
+             .select("doc_id", F.col(path).cast("string").alias("_path"), F.explode(zipped).alias("_c"))
+             .select("doc_id", "_path", F.col("_c.value").alias("value"),
+                     (F.col("_c.end") - F.length("_c.value")).alias("start"), F.right("_c.before", F.lit(NEARBY)).alias("_before"),
                      F.left("_c.after", F.lit(NEARBY)).alias("_after")))
     value = F.col("value")
     classed = F.translate(value, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A" * 26)
@@ -72,4 +78,33 @@ def secret_candidates(docs: DataFrame, path: str = "source", dictionary: tuple[s
         "assigned": F.col("_before").rlike("[=:]\\s*[\"']?$").cast("double"),
         "quoted": (F.col("_before").rlike("[\"']$") & F.col("_after").rlike("^[\"']")).cast("double"),
     }
-    return found.select("doc_id", "_n", "_gap", "value", *[c.alias(n) for n, c in features.items()])
+    return found.select("doc_id", "start", "value", *[c.alias(n) for n, c in features.items()])
+
+
+def fit(findings: DataFrame, sample: int = SAMPLE) -> RandomForestClassificationModel | None:
+    """A forest for ``findings``: candidates with a ``label`` of 0 (false) or 1 (secret).
+
+    At most ``sample`` of them are used, picked by hash.  None if they do not
+    hold both labels, since nothing can be told apart then.
+    """
+    picked = staged(findings.where("label in (0, 1)").select(F.col("label").cast("double").alias("label"), *FEATURES)
+                    .orderBy(F.xxhash64("doc_id", "start")).limit(sample), "secret-findings")
+    if picked.select("label").distinct().count() < 2:
+        return None
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(picked)
+    return RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=11).fit(rows)
+
+
+def confirmed_secrets(candidates: DataFrame, forest: RandomForestClassificationModel | None,
+                      least: float = 0.5) -> DataFrame:
+    """Candidates that the forest takes for secrets: ``doc_id, start, length, probability``.
+
+    Without a forest every candidate stays, with a null probability.
+    """
+    if forest is None:
+        return candidates.select("doc_id", "start", F.length("value").alias("length"),
+                                 F.lit(None).cast("double").alias("probability"))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates)
+    scored = forest.transform(rows).withColumn("probability", F.element_at(vector_to_array("probability"), 2))
+    return (scored.where(F.col("probability") >= least)
+            .select("doc_id", "start", F.length("value").alias("length"), "probability"))
