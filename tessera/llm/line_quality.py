@@ -130,7 +130,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineField
     """Fit on the texts of ``docs`` that ``labels`` (doc_id, quality) marks 0 or 1, ``sample`` of them at most."""
     picked = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").orderBy("doc_id", "text").toPandas()
+    # At most ``sample`` small rows, so the texts need no shuffle.
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").orderBy("doc_id", "text").toPandas()
     return fit(rows["text"].tolist(), rows["quality"].to_numpy(int))
 
 

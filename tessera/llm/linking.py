@@ -8,38 +8,32 @@ from pyspark.sql import functions as F
 from tessera.llm.common import staged
 
 
-def _stars(links: DataFrame, upward: bool) -> DataFrame:
-    """Hang each node's neighbours on the least node in sight.
+def _closer(links: DataFrame) -> DataFrame:
+    """One round: each node and its other parents hang on the parent of its least parent.
 
-    ``links`` are (high, low).  Upward, a node passes its larger neighbours on,
-    else its smaller ones and itself.  Joined by node, so that a node with very
-    many neighbours can be split over tasks.
+    Joined by node, so that a node with very many neighbours can be split over tasks.
     """
-    if upward:
-        near = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
-            links.select(F.col("low").alias("node"), F.col("high").alias("other")))
-    else:
-        near = links.select(F.col("high").alias("node"), F.col("low").alias("other"))
-    least = near.groupBy("node").agg(F.min("other").alias("_least")).select("node", F.least("node", "_least").alias("least"))
-    passed = near.join(least, "node")
-    if upward:
-        return passed.where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
-    kept = passed.where("other > least").select(F.col("other").alias("high"), F.col("least").alias("low"))
-    return kept.union(least.select(F.col("node").alias("high"), F.col("least").alias("low"))).distinct()
+    parents = links.groupBy("graph", "high").agg(F.min("low").alias("parent"))
+    above = parents.select("graph", F.col("high").alias("parent"), F.col("parent").alias("_above"))
+    found = links.join(parents, ["graph", "high"]).join(above, ["graph", "parent"], "left")
+    top = F.coalesce("_above", "parent")
+    both = F.array(F.col("high"), F.col("low"))
+    return (found.select("graph", F.explode(both).alias("high"), top.alias("low")).where("high != low").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node in ``links`` (high, low with high > low).
+    """``graph, node, component`` for every node in ``links`` (graph, high, low with high > low).
 
-    The component is its least node.  Each round halves the distance to it, so
-    even long chains need few rounds; every round's table is stored.
+    The component is the least node that links lead to.  ``graph`` keeps
+    separate sets of links apart that are solved in one go.  Distances halve
+    with each round, so long chains need few; every round's table is stored.
     """
-    now, before = staged(links.select("high", "low").distinct(), "links"), None
+    now, before = staged(links.select("graph", "high", "low").distinct(), "links"), None
     while True:
-        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low") % (1 << 40))).first()
+        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("graph", "high", "low") % (1 << 40))).first()
         if state == before:
             break
         before = state
-        now = staged(_stars(_stars(now, True), False), "links")
-    return now.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-        now.select(F.col("low").alias("node"), F.col("low").alias("component"))).distinct()
+        now = staged(_closer(now), "links")
+    roots = now.select("graph", F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return now.select("graph", F.col("high").alias("node"), F.col("low").alias("component")).union(roots)

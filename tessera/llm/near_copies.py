@@ -36,6 +36,8 @@ SKETCH = 8
 MARGIN = 0.16
 #: Pairs at least this similar belong to one family.
 FAMILY = 55
+#: Most entries of the filter for texts with candidates.
+FILTER = 1 << 20
 #: Texts on either side of one block comparison.
 BLOCK = 512
 
@@ -98,7 +100,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     mixed = F.xxhash64("id")
     pivots = members.groupBy("key").agg(
         F.count(F.lit(1)).alias("size"), F.array_distinct(F.array(
-            F.min("id"), F.max("id"), F.min_by("id", mixed), F.max_by("id", mixed))).alias("pivots"))
+            F.min("id"), F.max("id"), F.min_by("id", mixed))).alias("pivots"))
     met = members.join(pivots.where("size > 1"), "key").select("id", F.explode("pivots").alias("pivot"))
     pairs = (met.where("id != pivot").select(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high"))
              .distinct())
@@ -150,12 +152,11 @@ def links_between(few: pd.DataFrame, many: pd.DataFrame, similarity: int) -> lis
     return links
 
 
-def _family_links(compared: DataFrame, linked: DataFrame, texts: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _family_links(compared: DataFrame, groups: DataFrame, texts: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Links ``high, low`` within families that no pivot has shown."""
-    families = staged(components(compared.where(_like(FAMILY)).select("high", "low"))
-                      .withColumnRenamed("component", "family")
-                      .join(linked, "node", "left").select("node", "family", F.coalesce("component", "node").alias("component")),
-                      "families")
+    linked = groups.where("graph = 0").select("node", "component")
+    families = staged(groups.where("graph = 1").select("node", F.col("component").alias("family")).join(linked, "node", "left")
+                      .select("node", "family", F.coalesce("component", "node").alias("component")), "families")
     # The largest component of a family is compared with the rest, the rest with all.
     parts = families.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
     sizes = parts.groupBy("family").agg(F.sum("n").alias("members"), F.max_by("component", F.struct("n", "component")).alias("main"),
@@ -207,15 +208,20 @@ def near_copies(docs: DataFrame, shingle: int = 5, similarity: int = SIMILARITY)
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [
                 np.sort(shingle_set(t, shingle).view(np.int64)) for t in batch["text"]]})
 
-    sets = staged(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Most texts have no candidate.  A filter of bounded size stops those before the texts are shuffled.
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER))
+    likely = docs.select("doc_id", "text").withColumn("spot", spot).join(
+        F.broadcast(needed.select(spot.alias("spot")).distinct()), "spot", "left_semi")
+    sets = staged(likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInPandas(full_sets, "id long, shingles array<long>"), "near-copies-sets")
     compared = staged(_compared(pairs, sets), "near-copies-compared")
-    links = compared.where(_like(similarity)).select("high", "low")
-    linked = staged(components(links), "near-copies-linked")
-    more = staged(_family_links(compared, linked, texts, sets, similarity), "near-copies-missed")
+    levels = F.explode(F.when(_like(similarity), F.array(F.lit(0), F.lit(1))).when(_like(FAMILY), F.array(F.lit(1))))
+    solved = staged(components(compared.select(levels.alias("graph"), "high", "low")), "near-copies-groups")
+    linked = solved.where("graph = 0").select("node", "component")
+    more = staged(_family_links(compared, solved, texts, sets, similarity), "near-copies-missed")
     if not more.isEmpty():
-        linked = components(linked.where("node > component").select(F.col("node").alias("high"), F.col("component").alias("low"))
-                            .union(more))
+        stars = linked.where("node > component").select(F.col("node").alias("high"), F.col("component").alias("low"))
+        linked = components(stars.union(more).withColumn("graph", F.lit(0))).select("node", "component")
     groups = texts.select("set_key", "id").join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("_component"))
     return (signed.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
