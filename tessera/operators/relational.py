@@ -1,10 +1,4 @@
-"""Joins, top-k and related helpers.
-
-Broadcasting is only used behind an explicit row-count bound: the bound is
-checked with ``limit(bound + 1).count()``, whose cost is capped by the bound no
-matter how large the input is, and a side over the bound falls back to a
-shuffled join (where adaptive execution may still convert or split it).
-"""
+"""Joins, top-k and related helpers."""
 
 from __future__ import annotations
 
@@ -13,16 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension (in rows) that is replicated to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; add tie-breakers to make it total.
 

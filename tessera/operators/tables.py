@@ -25,28 +25,22 @@ def run_concurrently(*writes) -> None:
         f.result()
 
 
-def cluster_for_partitions(df: DataFrame, partition_by: list[str],
-                           tasks: int | None = None) -> DataFrame:
-    """Arrange rows for a directory-partitioned write.
-
-    Rows are hashed on the partition columns plus a salt taken from a hash of
-    the whole row, into an explicit number of tasks (adaptive execution keeps
-    an explicit count instead of collapsing it into one task).  A partition
-    value with few rows lands in one task and one file; a large or hot value
-    is spread over up to ``tasks`` tasks, so no single task writes it all.
-    The salt is deterministic, so a retried task rebuilds the same rows.
-    """
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
-    return df.repartition(n, *[F.col(c) for c in partition_by], salt)
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: list[str] | None = None) -> None:
+                  partition_by: list[str] | None = None, many_folders: bool = False) -> None:
     """Write a Parquet dataset, optionally in one directory per value of the
-    ``partition_by`` columns (see ``cluster_for_partitions``)."""
-    writer_df = cluster_for_partitions(df, partition_by) if partition_by else df
-    w = writer_df.write.mode(mode)
+    ``partition_by`` columns.
+
+    Into a handful of directories each task writes its own rows, so nothing is
+    shuffled and a large directory gets files from many tasks.  With
+    ``many_folders`` the rows of a directory are brought together first, which
+    leaves one file in each instead of one per task; use it only where no
+    single directory holds much of the table.
+    """
+    if partition_by and many_folders:
+        # An explicit count keeps adaptive execution from merging it all into one task.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(tasks, *partition_by)
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -57,11 +51,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
     Re-running with the same rows leaves the table unchanged.
     """
-    (cluster_for_partitions(df, partition_by)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(path))
 
 
 def save_bucketed(df: DataFrame, name: str, path: str, buckets: int,

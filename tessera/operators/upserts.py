@@ -10,12 +10,19 @@ shuffle, so a hot key does not land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import first_per_key, pick_per_key
 
 
+def _same(keys: list[str], prefix: str) -> Column:
+    """Equality of the keys with their prefixed copies, where NULL equals NULL."""
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys])
+
+
 def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: list[str],
                   order: list[str], values: list[str]) -> DataFrame:
     """INSERT ... ON CONFLICT DO NOTHING: the first row per key is kept.
@@ -27,7 +34,8 @@ def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: list[str],
     if target is None:
         return first
     target = target.select(*keys, *values)
-    return target.unionByName(first.join(target.select(*keys), keys, "left_anti"))
+    present = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+    return target.unionByName(first.join(present, _same(keys, "_t_"), "left_anti"))
 
 
 def upsert_rows(target: DataFrame | None, batch: DataFrame, keys: list[str],
@@ -55,15 +63,15 @@ def upsert_columns(target: DataFrame | None, batch: DataFrame, keys: list[str],
     if target is None:
         return merged.select(*keys, *keep, *update)
     t = target.select(*keys, *keep, *update)
-    b = merged.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in keep + update],
+    b = merged.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[F.col(c).alias(f"_b_{c}") for c in keep + update],
                       F.lit(True).alias("_in_batch"))
-    j = t.withColumn("_in_target", F.lit(True)).join(b, keys, "full_outer")
-    cols = []
+    j = t.withColumn("_in_target", F.lit(True)).join(b, _same(keys, "_b_"), "full_outer")
+    cols = [F.when(F.col("_in_target"), F.col(k)).otherwise(F.col(f"_b_{k}")).alias(k) for k in keys]
     for c in keep:
         cols.append(F.when(F.col("_in_target"), F.col(c)).otherwise(F.col(f"_b_{c}")).alias(c))
     for c in update:
         cols.append(F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
-    return j.select(*keys, *cols)
+    return j.select(*cols)
 
 
 def stamp_updates(target: DataFrame, changes: DataFrame, keys: list[str],

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import array_literal_text
 from tessera.functions.time import date_key, ntz
 from tessera.operators import quality
-from tessera.operators.relational import bounded_broadcast, top_k
+from tessera.operators.relational import top_k
 from tessera.operators.tables import run_concurrently, write_parquet
 from tessera.plans.rental import MONEY, sales
 from tessera.session import run_folder
@@ -154,17 +154,16 @@ def build_sales_star(t: Tables, out: str, as_of: dt.datetime = DEFAULT_AS_OF) ->
 
 def star_sales(t: Tables) -> DataFrame:
     """The fact joined to the dimension attributes the OLAP questions use.
-    Movie and store dimensions are bounded (replicated); the customer
-    dimension is replicated only while it is under the row bound."""
+    The planner replicates a dimension if its size in bytes allows."""
     f = fact_sales(t)
-    movie = bounded_broadcast(dim_movie(t).select("movie_key", "rating"))
-    store = bounded_broadcast(dim_store(t).select("store_key", F.col("city").alias("store_city")))
+    movie = dim_movie(t).select("movie_key", "rating")
+    store = dim_store(t).select("store_key", F.col("city").alias("store_city"))
     return (f.join(movie, "movie_key").join(store, "store_key")
              .withColumn("day", (F.col("date_key") % 100).cast("int")))
 
 
 def _with_customer(t: Tables, s: DataFrame, cols: list[str]) -> DataFrame:
-    cust = bounded_broadcast(dim_customer(t).select("customer_key", *cols))
+    cust = dim_customer(t).select("customer_key", *cols)
     return s.join(cust, "customer_key")
 
 

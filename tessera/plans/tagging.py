@@ -100,12 +100,10 @@ def pos_tags(toks: Column) -> Column:
     return F.transform(_token_triples(toks), annotate)
 
 
-def annotate_tokens(posts: DataFrame, col: str = "text", keep_text: bool = True) -> DataFrame:
-    """Each post with ``pos``: one tag and its metadata per token.  With
-    ``keep_text=False`` the text column is dropped (the tags carry the words)."""
-    out = (posts.withColumn("_tokens", tokens(F.col(col)))
+def annotate_tokens(posts: DataFrame, col: str = "text") -> DataFrame:
+    """Each post, its text included, with ``pos``: one tag and its metadata per token."""
+    return (posts.withColumn("_tokens", tokens(F.col(col)))
                 .withColumn("pos", pos_tags(F.col("_tokens"))).drop("_tokens"))
-    return out if keep_text else out.drop(col)
 
 
 def tagged_tokens(posts: DataFrame, col: str = "text") -> DataFrame:
@@ -130,8 +128,9 @@ def proper_noun_counts(posts: DataFrame, col: str = "text") -> DataFrame:
 
 def run_annotate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
-    return annotate_tokens(posts, keep_text=False)
+    return annotate_tokens(posts)
 
 
 def run_proper_noun_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return proper_noun_counts(read_table(spark, tables_dir, "documents"))
+    # The word list and the rule that capitals mark names are English.
+    return proper_noun_counts(read_table(spark, tables_dir, "documents").where("lang = 'en'"))

@@ -28,29 +28,30 @@ def _with_month(trips: DataFrame) -> DataFrame:
 def load_month(trips: DataFrame, out: str, year: int, month: int) -> DataFrame:
     """Replace partition year/month of the table at ``out`` with the trips
     that start in that month; other partitions stay as they are."""
-    start, end = month_range(year, month)
-    replace_partitions(_with_month(trips.where(_in_range("start_time", start, end))), out,
-                       ["year", "month"])
-    spark = trips.sparkSession
-    return (spark.read.parquet(out).where((F.col("year") == year) & (F.col("month") == month))
-            .select(*TRIP_COLUMNS, F.col("year").cast("int"), F.col("month").cast("int")))
+    name = f"{year}-{month:02d}"
+    return backfill(trips, out, name, name)
 
 
 def backfill(trips: DataFrame, out: str, start: str = "2018-01", end: str = "2018-12") -> DataFrame:
-    """Load every month from ``start`` to ``end`` (inclusive, 'YYYY-MM') in one
-    job.  Each month's partition is replaced whole and months outside the
-    range are untouched, so a rerun or a restart after a failure gives the
-    table a single clean run would."""
-    sy, sm = (int(x) for x in start.split("-"))
-    ey, em = (int(x) for x in end.split("-"))
-    lo, _ = month_range(sy, sm)
-    _, hi = month_range(ey, em)
-    replace_partitions(_with_month(trips.where(_in_range("start_time", lo, hi))), out,
-                       ["year", "month"])
-    key = F.col("year") * 100 + F.col("month")
+    """Load every month from ``start`` to ``end`` (inclusive, 'YYYY-MM').
+
+    Each month's partition is replaced whole, also by nothing if it has no
+    trips any more, and months outside the range are untouched.  So a rerun or
+    a restart after a failure gives the table a single clean run would.
+    """
     spark = trips.sparkSession
-    return (spark.read.parquet(out).where((key >= sy * 100 + sm) & (key <= ey * 100 + em))
-            .select(*TRIP_COLUMNS, F.col("year").cast("int"), F.col("month").cast("int")))
+    first, last = ((int(y) * 12 + int(m) - 1) for y, m in (start.split("-"), end.split("-")))
+    lo, hi = month_range(first // 12, first % 12 + 1)[0], month_range(last // 12, last % 12 + 1)[1]
+    rows = _with_month(trips.where(_in_range("start_time", lo, hi)))
+    replace_partitions(rows, out, ["year", "month"])
+    filled = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
+    nothing = spark.createDataFrame([], trips.schema)
+    for n in range(first, last + 1):
+        if (n // 12, n % 12 + 1) not in filled:
+            write_parquet(nothing, f"{out}/year={n // 12}/month={n % 12 + 1}")
+    return (spark.read.schema(rows.schema).parquet(out)
+            .where((F.col("year") * 12 + F.col("month") - 1).between(first, last))
+            .select(*TRIP_COLUMNS, "year", "month"))
 
 
 def station_traffic(trips: DataFrame) -> DataFrame:

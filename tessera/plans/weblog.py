@@ -35,7 +35,7 @@ def _request_columns() -> list[Column]:
     size = g["content_size"]
     typed = {
         "ts": F.try_to_timestamp(g["date_time"], F.lit("dd/MMM/yyyy:HH:mm:ss Z")),
-        "response_code": g["response_code"].cast("int"),
+        "response_code": g["response_code"].try_cast("int"),
         "content_size": F.when(size == "-", F.lit(0).cast("bigint"))
                          .when(size.rlike(r"^[0-9]+$"), F.expr("try_cast(_size AS BIGINT)")),
     }

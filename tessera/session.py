@@ -3,7 +3,7 @@
 Jobs that store tables or cut lineage need a folder every executor can reach.
 On a cluster that is the folder named by ``spark.checkpoint.dir``; it is read
 from the session and only filled in with a local scratch folder when unset
-(a laptop or a test run).
+(a laptop or a test run).  A cluster without one is refused.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC calendar arithmetic, adaptive execution
-#: (runtime coalescing, skew-join splitting, broadcast conversion) and ANSI-off
-#: casts so malformed text degrades to NULL where a job asks for try-semantics.
+#: (runtime coalescing, skew-join splitting, broadcast conversion).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -57,6 +56,10 @@ def ensure_work_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir().rstrip("/")
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     if not root:
         app = sc.applicationId
         root = _LOCAL_ROOTS.get(app) or tempfile.mkdtemp(prefix="tessera-work-")

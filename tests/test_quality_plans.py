@@ -64,7 +64,7 @@ def test_bucketed_fact_joins_parts_without_moving_rows(spark, tmp_path):
         j = stored["lineorder"].join(stored["part"], F.col("lo_partkey") == F.col("p_partkey"))
         plan = _plan(j)
         assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
-        assert benchmark.daily_revenue(stored["lineorder"], stored["part"]).count() == 31
+        assert benchmark.daily_revenue(stored["lineorder"]).count() == 31
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -111,16 +111,3 @@ def test_hot_partition_value_is_written_by_many_tasks(spark, tmp_path):
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(files(1)) > n // 2              # the hot value is spread over most tasks
     assert spark.read.parquet(str(out)).count() == 3000
-
-
-def test_bounded_broadcast_falls_back_above_the_bound(spark):
-    from tessera.operators.relational import bounded_broadcast
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        fact = spark.range(1000).withColumnRenamed("id", "k")
-        small = bounded_broadcast(spark.range(10).withColumnRenamed("id", "k"), max_rows=100)
-        big = bounded_broadcast(spark.range(500).withColumnRenamed("id", "k"), max_rows=100)
-        assert "BroadcastHashJoin" in _plan(fact.join(small, "k"))
-        assert "BroadcastHashJoin" not in _plan(fact.join(big, "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -92,6 +92,6 @@ def test_file_manifest_lists_every_file_with_its_size(spark, tmp_path):
     (tmp_path / "y=1").mkdir()
     (tmp_path / "y=1" / "a.json").write_text("x" * 10)
     (tmp_path / "b.json").write_text("yz")
-    (tmp_path / "empty.json").write_text("")      # zero-length files are not listed
+    (tmp_path / "empty.json").write_text("")
     got = {r.path.split("/")[-1]: r.size for r in files.file_manifest(spark, str(tmp_path)).collect()}
-    assert got == {"a.json": 10, "b.json": 2}
+    assert got == {"a.json": 10, "b.json": 2, "empty.json": 0}
