@@ -11,11 +11,15 @@ from tessera.llm.common import staged
 def _closer(links: DataFrame) -> DataFrame:
     """One round: each node and its other parents hang on the parent of its least parent.
 
-    Joined by node, so that a node with very many neighbours can be split over tasks.
+    Nodes are looked up by a pair of graph and node, which the table of parents is
+    not dealt by yet.  So it is shuffled like the links, and adaptive execution can
+    split a node with very many neighbours over tasks.
     """
     parents = links.groupBy("graph", "high").agg(F.min("low").alias("parent"))
-    above = parents.select("graph", F.col("high").alias("parent"), F.col("parent").alias("_above"))
-    found = links.join(parents, ["graph", "high"]).join(above, ["graph", "parent"], "left")
+    known = parents.select(F.struct("graph", "high").alias("_node"), "parent")
+    above = parents.select(F.struct("graph", "high").alias("_up"), F.col("parent").alias("_above"))
+    found = (links.withColumn("_node", F.struct("graph", "high")).join(known, "_node")
+             .withColumn("_up", F.struct("graph", "parent")).join(above, "_up", "left"))
     top = F.coalesce("_above", "parent")
     both = F.array(F.col("high"), F.col("low"))
     return (found.select("graph", F.explode(both).alias("high"), top.alias("low")).where("high != low").distinct())
