@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import top_k
 from tessera.operators.tables import write_parquet
+from tessera.operators.windows import count_markers_from_here, previous_value
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -18,55 +19,49 @@ from tessera.sources.tables import read_table
 # character; the rest of the line is ignored.  Character classes follow
 # Unicode rules, as the pattern's Python origin does.
 CLF_PATTERN = (r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)')
-_SPARK_PATTERN = "(?U)" + CLF_PATTERN
-FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
-          "response_code", "content_size"]
+# One match rewrites an accepted line to its fields, one per line and the time,
+# which holds white space, last.  A leading line break tells it from a raw line.
+_WHOLE_LINE = "(?Us)" + CLF_PATTERN + ".*"
+_REWRITTEN = "\n$1\n$2\n$3\n$5\n$6\n$7\n$8\n$9\n$4"
+FIELDS = ["host", "client_identd", "user_id", "method", "endpoint", "protocol", "response_code",
+          "content_size", "date_time"]
 REQUEST_COLUMNS = ["host", "client_identd", "user_id", "date_time", "ts", "method", "endpoint",
                    "protocol", "response_code", "content_size"]
 
 
-def _accepted() -> Column:
-    return F.coalesce(F.col("line").rlike(_SPARK_PATTERN), F.lit(False))
+def _matched(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``accepted`` and, of accepted ones, the list ``_fields``."""
+    rewritten = lines.withColumn("_text", F.regexp_replace("line", _WHOLE_LINE, _REWRITTEN))
+    accepted = F.coalesce(F.col("_text") != F.col("line"), F.lit(False))
+    return (rewritten.withColumn("accepted", accepted)
+            .withColumn("_fields", F.when(F.col("accepted"), F.split("_text", "\n", len(FIELDS) + 1))).drop("_text"))
 
 
 def _request_columns() -> list[Column]:
-    """The typed request fields of a line known to match, in output order."""
-    g = {name: F.regexp_extract("line", _SPARK_PATTERN, i + 1) for i, name in enumerate(FIELDS)}
+    """The typed request fields of an accepted line, in output order."""
+    g = {name: F.col("_fields")[i + 1] for i, name in enumerate(FIELDS)}
     size = g["content_size"]
     typed = {
         "ts": F.try_to_timestamp(g["date_time"], F.lit("dd/MMM/yyyy:HH:mm:ss Z")),
         "response_code": g["response_code"].try_cast("int"),
         "content_size": F.when(size == "-", F.lit(0).cast("bigint"))
-                         .when(size.rlike(r"^[0-9]+$"), F.expr("try_cast(_size AS BIGINT)")),
+                         .when(size.rlike(r"^[0-9]+$"), size.try_cast("bigint")),
     }
-    cols = []
-    for name in REQUEST_COLUMNS:
-        c = typed.get(name, g.get(name))
-        cols.append(c.alias(name))
-    return cols
-
-
-def _with_size_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_size", F.regexp_extract("line", _SPARK_PATTERN, 9))
+    return [typed.get(name, g.get(name)).alias(name) for name in REQUEST_COLUMNS]
 
 
 def split_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted requests, rejected lines), lazily.  Together they hold every
     line once."""
-    flagged = lines.withColumn("_ok", _accepted())
-    accepted = _with_size_text(flagged.where(F.col("_ok"))).select(*_request_columns())
-    rejects = flagged.where(~F.col("_ok")).select("line")
-    return accepted, rejects
+    matched = _matched(lines)
+    return matched.where("accepted").select(*_request_columns()), matched.where("not accepted").select("line")
 
 
 def parse_access_log(lines: DataFrame, out: str) -> DataFrame:
     """Parse every line once and store both outputs under ``out`` in one
     pass: ``accepted=true`` holds the typed requests, ``accepted=false`` the
     rejected lines unchanged.  Returns the stored requests."""
-    flagged = _with_size_text(lines.withColumn("accepted", _accepted()))
-    both = flagged.select(
-        "accepted", F.when(~F.col("accepted"), F.col("line")).alias("line"),
-        *[F.when(F.col("accepted"), c).alias(n) for n, c in zip(REQUEST_COLUMNS, _request_columns())])
+    both = _matched(lines).select("accepted", F.when(~F.col("accepted"), F.col("line")).alias("line"), *_request_columns())
     write_parquet(both, out, partition_by=["accepted"])
     spark = lines.sparkSession
     return read_stored(spark, out, "accepted=true", REQUEST_COLUMNS)
@@ -96,6 +91,28 @@ def largest_responses(requests: DataFrame, k: int = 10) -> DataFrame:
                  [F.col("content_size").desc_nulls_last(), F.col("endpoint")], k)
 
 
+def host_visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Group each host's requests into visits.
+
+    A request more than ``gap_seconds`` after the one before it starts a new
+    visit.  Visits are numbered over a host's distinct instants, in time buckets,
+    so a host with very many requests is spread over many tasks.
+    """
+    timed = requests.where(F.col("ts").isNotNull()).withColumn("_at", F.unix_millis("ts"))
+    instants = timed.select("host", "_at").distinct()
+    instants = previous_value(instants, ["host"], "_at", [], "_at", "earlier")
+    opens = F.col("earlier").isNull() | (F.col("_at") - F.col("earlier") > gap_seconds * 1000)
+    instants = instants.select("host", "_at", opens.cast("long").alias("_opens"))
+    # Instants of one visit have the same number of visits that open after them.
+    numbered = count_markers_from_here(instants, ["host"], "_at", F.col("_opens"), "_later")
+    visits = numbered.select("host", "_at", (F.col("_later") - F.col("_opens")).alias("_visit"))
+    return (timed.join(visits, ["host", "_at"]).groupBy("host", "_visit")
+            .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("requests"),
+                 F.countDistinct("endpoint").alias("endpoints"), F.count_if(F.col("response_code") >= 400).alias("errors"),
+                 F.coalesce(F.sum("content_size"), F.lit(0)).alias("bytes"))
+            .drop("_visit"))
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "access_log")
 
@@ -115,3 +132,7 @@ def run_top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_largest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return largest_responses(split_requests(_lines(spark, tables_dir))[0])
+
+
+def run_host_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return host_visits(split_requests(_lines(spark, tables_dir))[0])

@@ -14,6 +14,7 @@ TABLES = [
     "activity_log", "song_catalog", "access_log", "bike_trips", "film", "film_category",
     "film_actor", "inventory", "rental_store", "rental_customer", "rental", "rental_payment",
     "lineitem", "orders", "part", "supplier", "customer", "nation", "region", "documents",
+    "bike_stations", "customer_reviews",
 ]
 
 
