@@ -104,8 +104,8 @@ def host_visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     opens = F.col("earlier").isNull() | (F.col("_at") - F.col("earlier") > gap_seconds * 1000)
     instants = instants.select("host", "_at", opens.cast("long").alias("_opens"))
     # Instants of one visit have the same number of visits that open after them.
-    numbered = count_markers_from_here(instants, ["host"], "_at", F.col("_opens"), "_later")
-    visits = numbered.select("host", "_at", (F.col("_later") - F.col("_opens")).alias("_visit"))
+    numbered = count_markers_from_here(instants, ["host"], "_at", F.col("_opens"), "ahead")
+    visits = numbered.select("host", "_at", (F.col("ahead") - F.col("_opens")).alias("_visit"))
     return (timed.join(visits, ["host", "_at"]).groupBy("host", "_visit")
             .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("requests"),
                  F.countDistinct("endpoint").alias("endpoints"), F.count_if(F.col("response_code") >= 400).alias("errors"),
