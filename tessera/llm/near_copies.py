@@ -164,10 +164,11 @@ def _family_links(compared: DataFrame, groups: DataFrame, texts: DataFrame, sets
     pairs = (compared.join(families.select(F.col("node").alias("low"), F.col("family").alias("family")), "low")
              .join(families.select(F.col("node").alias("high"), F.col("family").alias("_family")), "high")
              .where("family = _family").groupBy("family").agg(F.count(F.lit(1)).alias("pairs")))
-    # Small families have often met in full already.
-    unsure = (sizes.join(pairs, "family").where("members > largest and pairs < members * (members - 1) / 2")
-              .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
-              .withColumn("fews", F.ceil((F.col("members") - F.col("largest")) / BLOCK)))
+    # Small families have often met in full already.  Stored, since both sides below
+    # read it and a join with a stored table lets a large family be split over tasks.
+    unsure = staged(sizes.join(pairs, "family").where("members > largest and pairs < members * (members - 1) / 2")
+                    .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+                    .withColumn("fews", F.ceil((F.col("members") - F.col("largest")) / BLOCK)), "families-unsure")
     members = (families.join(unsure, "family")
                .join(texts.select(F.col("id").alias("node"), "sketch"), "node")
                .join(sets.select(F.col("id").alias("node"), "shingles"), "node")
