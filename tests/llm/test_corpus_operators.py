@@ -237,6 +237,28 @@ def test_repeated_passages(spark):
     assert (found[6]["start"], found[6]["end"]) == (200, 260) and found[9]["other_id"] == 8
 
 
+@pytest.mark.parametrize("length", [15, 35])
+def test_passages_around_a_common_line(spark, length):
+    line, texts = words("line", length), []
+    for i in range(120):  # texts 2k and 2k + 1 share 50 words or more, the line among them; the last 40 only the line
+        pair = i // 2 if i < 80 else i
+        before = (50 - length) * (pair % 5) // 4
+        passage = [*words((pair, "before"), before, 10**6), *line, *words((pair, "after"), 50 - length - before, 10**6)]
+        if 40 <= i < 80:  # a longer passage with a changed word
+            passage += words((pair, "more"), 20, 10**6)
+            passage[-8] = f"changed{i}"
+        texts.append(" ".join([*words((i, "head"), 60, 10**6), *passage, *words((i, "tail"), 60, 10**6)]))
+    found = {r["doc_id"]: r["group_id"] for r in passages.repeated_documents(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(80)}
+
+
+def test_like_passages_share_an_intact_run():
+    assert passages.intact_run(46, 0.8) == 21 and passages.intact_run(46, 1.0) == 46
+    shingles = np.random.default_rng(1).integers(0, 1 << 63, 200).astype(np.uint64)
+    runs = passages.runs_around(shingles, np.array([0, 100, 199]), 46, 46)
+    assert len(runs) == 1 + 46 + 1
+
+
 def test_windows_cover_every_run_once():
     values = np.random.default_rng(0).permutation(60).astype(np.uint64)
     windows = passages.compact_windows(values, 5)
