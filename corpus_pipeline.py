@@ -31,8 +31,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and place them in sequences."""
-    return packing.pack_documents(docs, packing.standard_tokenizer())
+    """Tokenise the texts and place them, with their token ids, in sequences."""
+    return packing.pack_documents(docs, packing.standard_tokenizer(), with_ids=True)
 
 
 STAGES = [
@@ -45,7 +45,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; returns the packed pieces."""
+    """Apply all stages to the documents under ``sf_dir``; returns the packed pieces with their token ids."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = f"{run_folder(spark, 'corpus')}/{name.replace(' ', '-')}"
