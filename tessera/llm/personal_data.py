@@ -71,7 +71,7 @@ KINDS = (
     Kind("email", "@", rf"(?:\G|(?<![{_ADDRESS}]))[{_ADDRESS}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda v: F.lit(True), 0.9, "mail|contact|write"),
     Kind("ip", ".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-         lambda v: F.forall(F.split(v, r"\."), lambda p: F.length(F.ltrim(F.lit("0"), p)).between(0, 3)
+         lambda v: F.forall(F.split(v, r"\."), lambda p: F.length(F.ltrim(p, F.lit("0"))).between(0, 3)
                             & (F.coalesce(F.right(p, F.lit(3)).cast("int"), F.lit(0)) <= 255)),
          0.6, r"\bip\b|address|host|server"),
     Kind("card", "", r"[0-9](?:[\x20-]?[0-9])++",
