@@ -39,15 +39,63 @@ CLOSED_CLASS = {
     "RB": ["not", "very", "also", "just", "only", "then", "here", "now", "never", "always", "often"],
     "EX": ["there"],
 }
+# The same for the other languages, under the Penn tag that is nearest.
+GERMAN = {
+    "DT": "der die das den dem des ein eine einen einem einer eines kein keine keinen keinem keiner keines dieser diese "
+          "dieses diesen diesem jeder jede jedes jeden jedem alle allen aller",
+    "IN": "in im ins an am ans auf aus bei beim mit nach von vom zu zum zur für über unter vor hinter neben zwischen durch "
+          "gegen ohne um bis seit während wegen als wie wenn weil dass ob",
+    "CC": "und oder aber denn sondern",
+    "PRP": "ich du er sie es wir ihr mich dich sich uns euch mir dir ihm ihn ihnen man",
+    "PRP$": "mein meine meinen meinem meiner meines dein deine deinen deinem deiner sein seine seinen seinem seiner seines "
+            "ihre ihren ihrem ihrer ihres unser unsere unseren unserem unserer euer eure euren eurem eurer",
+    "VBP": "ist sind war waren bin bist hat haben hatte hatten wird werden wurde wurden kann können muss müssen soll will",
+    "RB": "nicht auch nur noch schon sehr hier dort dann nun immer nie so",
+}
+FRENCH = {
+    "DT": "le la les un une des du au aux ce cet cette ces chaque tout toute tous toutes aucun aucune",
+    "IN": "de à en dans par pour avec sans sur sous entre vers chez contre depuis pendant avant après que si comme quand",
+    "CC": "et ou mais donc or ni car",
+    "PRP": "je tu il elle on nous vous ils elles me te se lui leur eux moi toi y",
+    "PRP$": "mon ma mes ton ta tes son sa ses notre nos votre vos leurs",
+    "VBP": "est sont était étaient suis es sommes êtes a ont avait avaient ai as avons avez être avoir fait",
+    "WP": "qui quoi dont où",
+    "RB": "ne pas plus très aussi ici là alors toujours jamais",
+}
+SPANISH = {
+    "DT": "el la los las un una unos unas lo este esta estos estas ese esa esos esas cada todo toda todos todas ningún",
+    "IN": "de del a al en con por para sin sobre entre hasta desde hacia contra durante según que si como cuando porque",
+    "CC": "y e o u pero sino ni",
+    "PRP": "yo tú él ella usted nosotros vosotros ellos ellas ustedes me te se nos os le les",
+    "PRP$": "mi mis tu tus su sus nuestro nuestra nuestros nuestras vuestro vuestra",
+    "VBP": "es son era eran soy eres somos fue fueron está están ha han había habían hay ser estar haber",
+    "WP": "quien quienes cual cuales donde",
+    "RB": "no muy también solo ya aquí allí entonces siempre nunca más",
+}
+WORD_LISTS = {"en": CLOSED_CLASS} | {code: {tag: words.split() for tag, words in lists.items()}
+                                     for code, lists in (("de", GERMAN), ("fr", FRENCH), ("es", SPANISH))}
+# German writes every noun with a capital. These words before it, or these endings, show that it is no name.
+BEFORE_NOUNS = [*WORD_LISTS["de"]["DT"], *WORD_LISTS["de"]["PRP$"], "im", "ins", "am", "ans", "beim", "vom", "zum", "zur"]
+NOUN_ENDINGS = r"(?:ung|heit|keit|schaft|tion|tät)(?:en)?$|(?:nis|tum|chen|lein|ismus)$"
 PROPER_NOUN_TAGS = ["NNP", "NNPS"]
 
 
-def _core(token: Column) -> Column:
-    """The token without leading and trailing punctuation."""
-    return F.regexp_replace(token, r"^\p{P}+|\p{P}+$", "")
+def _core(token: Column, language: Column) -> Column:
+    """The token without leading and trailing punctuation, in French also without an elided word (l', d')."""
+    core = F.regexp_replace(token, r"^\p{P}+|\p{P}+$", "")
+    return F.when(language == "fr", F.regexp_replace(core, r"^(?:[cdjlmnst]|qu)['’](?=\p{L})", "")).otherwise(core)
+
 
+def _in_list(word: Column, tag: str, language: Column) -> Column:
+    """Whether the language's list has the word under ``tag``; every list counts for an unknown language."""
+    found = F.lit(False)
+    for code, lists in WORD_LISTS.items():
+        if tag in lists:
+            found = found | (language.isin(code, "") & word.isin(*lists[tag]))
+    return found
 
-def _tag(token: Column, previous: Column, core: Column) -> Column:
+
+def _tag(token: Column, previous: Column, core: Column, language: Column) -> Column:
     """Penn tag of one token (``core``: the token without edge punctuation).
     Branches are tried in order and only until one matches, so the cheap
     tests (punctuation, word list) come first."""
@@ -60,12 +108,14 @@ def _tag(token: Column, previous: Column, core: Column) -> Column:
                  .when(token.contains(","), F.lit(","))
                  .when(token.contains(":") | token.contains(";"), F.lit(":"))
                  .otherwise(F.lit("SYM")))
-    for name, words in CLOSED_CLASS.items():
-        tag = tag.when(word.isin(*words), F.lit(name))
+    for name in CLOSED_CLASS:
+        tag = tag.when(_in_list(word, name, language), F.lit(name))
     proper = capital & ~sentence_start
+    german_noun = (language == "de") & proper & (F.lower(previous).isin(*BEFORE_NOUNS) | core.rlike(NOUN_ENDINGS))
     plural = (core.endswith("s") & ~core.endswith("ss") & ~core.endswith("is")
               & ~core.endswith("us") & (F.length(core) > 3))
     return (tag.when(core.rlike(r"^[+-]?\d[\d,.]*$"), F.lit("CD"))
+               .when(german_noun, F.lit("NN"))
                .when(proper & plural, F.lit("NNPS"))
                .when(proper, F.lit("NNP"))
                .when(word.endswith("ly"), F.lit("RB"))
@@ -80,13 +130,18 @@ def tokens(text: Column) -> Column:
     return F.filter(F.split(text, WHITESPACE_RUN, -1), lambda t: t != F.lit(""))
 
 
-def _token_triples(toks: Column) -> Column:
+def _language(lang: str | None) -> Column:
+    """The language that the column ``lang`` names: a key of ``WORD_LISTS``, or empty if unknown; English without a column."""
+    return F.lit("en") if lang is None else F.when(F.col(lang).isin(*WORD_LISTS), F.col(lang)).otherwise("")
+
+
+def _token_triples(toks: Column, language: Column) -> Column:
     """array<struct<token, core, previous>> for a token array column: each
     token's core is computed once, and its predecessor comes from the array
     shifted by one place."""
     previous = F.concat(F.array(F.lit(None).cast("string")),
                         F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
-    return F.arrays_zip(toks.alias("token"), F.transform(toks, _core).alias("core"),
+    return F.arrays_zip(toks.alias("token"), F.transform(toks, lambda t: _core(t, language)).alias("core"),
                         previous.alias("previous"))
 
 
@@ -95,9 +150,9 @@ def pos_tags(toks: Column) -> Column:
     edge punctuation)>>, one element per token in order (the array index is
     the token's position)."""
     def annotate(t):
-        return F.struct(_tag(t["token"], t["previous"], t["core"]).alias("result"),
+        return F.struct(_tag(t["token"], t["previous"], t["core"], _language(None)).alias("result"),
                         F.create_map(F.lit("word"), t["core"]).alias("metadata"))
-    return F.transform(_token_triples(toks), annotate)
+    return F.transform(_token_triples(toks, _language(None)), annotate)
 
 
 def annotate_tokens(posts: DataFrame, col: str = "text") -> DataFrame:
@@ -106,22 +161,24 @@ def annotate_tokens(posts: DataFrame, col: str = "text") -> DataFrame:
                 .withColumn("pos", pos_tags(F.col("_tokens"))).drop("_tokens"))
 
 
-def tagged_tokens(posts: DataFrame, col: str = "text") -> DataFrame:
+def tagged_tokens(posts: DataFrame, col: str = "text", lang: str | None = None) -> DataFrame:
     """One row per token with its position, word and tag, exploded so the
-    tag expression runs in generated code rather than in an array lambda."""
-    t = posts.select(tokens(F.col(col)).alias("_t"))
-    pairs = t.select(F.posexplode(_token_triples(F.col("_t"))).alias("position", "p"))
+    tag expression runs in generated code rather than in an array lambda.
+    The column ``lang`` names each text's language (en, de, fr, es)."""
+    t = posts.select(tokens(F.col(col)).alias("_t"), _language(lang).alias("_language"))
+    pairs = t.select("_language", F.posexplode(_token_triples(F.col("_t"), F.col("_language"))).alias("position", "p"))
     return pairs.select("position", F.col("p.core").alias("word"),
-                        _tag(F.col("p.token"), F.col("p.previous"), F.col("p.core")).alias("tag"))
+                        _tag(F.col("p.token"), F.col("p.previous"), F.col("p.core"), F.col("_language")).alias("tag"))
 
 
-def proper_noun_counts(posts: DataFrame, col: str = "text") -> DataFrame:
-    """How often each word is tagged NNP or NNPS across all posts; counted
+def proper_noun_counts(posts: DataFrame, col: str = "text", lang: str | None = None) -> DataFrame:
+    """How often each word is tagged NNP or NNPS across all posts, by the rules
+    of each post's language (``lang``, see ``tagged_tokens``); counted
     map-side before the shuffle, so a frequent name costs no single task."""
     # Counting per (word, tag) first computes the tag once per token in a
     # projection; a filter on the tag would be pushed into the scan side and
     # re-evaluate the whole tag expression per branch.
-    per_tag = tagged_tokens(posts, col).groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
+    per_tag = tagged_tokens(posts, col, lang).groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
     return (per_tag.where(F.col("tag").isin(*PROPER_NOUN_TAGS))
             .groupBy("word").agg(F.sum("n").alias("count")))
 
@@ -132,5 +189,4 @@ def run_annotate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_proper_noun_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # The word list and the rule that capitals mark names are English.
-    return proper_noun_counts(read_table(spark, tables_dir, "documents").where("lang = 'en'"))
+    return proper_noun_counts(read_table(spark, tables_dir, "documents"), lang="lang")

@@ -26,3 +26,14 @@ def test_proper_noun_counts_match_annotations(spark):
            .where(F.col("t.result").isin("NNP", "NNPS"))
            .groupBy(F.col("t.metadata")["word"].alias("w")).count())
     assert {r.w: r["count"] for r in via.collect()} == counts
+
+
+def test_proper_nouns_by_language(spark, tmp_path):
+    posts = spark.createDataFrame([
+        ("en", "Today Ann met Die Hard fans"), ("de", "Gestern traf Anna den Hund und Die Zeitung in Berlin"),
+        ("fr", "Hier Marie est allée vers l'Europe Avec Luc"), ("es", "Ayer vino Carmen Con Pablo"),
+        (None, "then Und Avec Zoe"), ("xx", "then Con Zoe")], "lang string, text string")
+    posts.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {r.word: r["count"] for r in tagging.run_proper_noun_counts(spark, str(tmp_path)).collect()}
+    assert counts == {"Ann": 1, "Die": 1, "Hard": 1, "Anna": 1, "Berlin": 1, "Marie": 1, "Europe": 1, "Luc": 1,
+                      "Carmen": 1, "Pablo": 1, "Zoe": 2}
