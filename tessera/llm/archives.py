@@ -45,8 +45,9 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     headers = records.where(F.octet_length("payload") >= least_bytes).select("page_id", "digest")
     originals = headers.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("page_id").alias("_copies"))
     revisits = (headers.join(originals.where("_copies > 1"), "digest").where("page_id < refers_to")
-                .select("page_id", "refers_to").distinct())
-    return records.join(revisits, "page_id", "left")
+                .select("page_id", "digest", "refers_to").distinct())
+    # A page_id may come again with another payload, which is no revisit.
+    return records.join(revisits, ["page_id", "digest"], "left").select(*records.columns, "refers_to")
 
 
 def write_archives(records: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
