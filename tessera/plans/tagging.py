@@ -88,11 +88,9 @@ def _core(token: Column, language: Column) -> Column:
 
 def _in_list(word: Column, tag: str, language: Column) -> Column:
     """Whether the language's list has the word under ``tag``; every list counts for an unknown language."""
-    found = F.lit(False)
-    for code, lists in WORD_LISTS.items():
-        if tag in lists:
-            found = found | (language.isin(code, "") & word.isin(*lists[tag]))
-    return found
+    # One set for all languages keeps the generated code small enough to be compiled.
+    listed = [f"{key} {w}" for code, lists in WORD_LISTS.items() for w in lists.get(tag, []) for key in (code, "")]
+    return F.concat(language, F.lit(" "), word).isin(*listed)
 
 
 def _tag(token: Column, previous: Column, core: Column, language: Column) -> Column:
