@@ -10,53 +10,25 @@ then look up their places by length and number.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import hashed_part, ranked, staged
+from tessera.llm.tokens import ByteEncoder
 from tessera.sources.tables import read_table
 
 #: Tokens in a sequence.
 SIZE = 1024
 #: Id put after each document.
 END = 2
-
-_SPACE = "\t-\r \x85\xa0  -     　"
-#: Chunks that a byte-level tokenizer never merges across: a word with the one space before it, or other white space.
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Chunks whose ids a task remembers at a time.
-_REMEMBERED = 300_000
-
-
-class ChunkEncoder:
-    """Token ids of whole texts, with the ids of repeated words remembered."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of ``text``."""
-        if any(token in text for token in self.special):
-            return self._ids([text])[0]
-        chunks = _CHUNK.findall(text)
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = [c for c in set(chunks) if c not in self.known]
-        self.known.update(zip(new, self._ids(new)))
-        return b"".join(map(self.known.__getitem__, chunks))
+#: Documents whose pieces a task hands back at a time.
+_HANDED = 500
 
 
 def cut(tokens: int, size: int) -> list[tuple[int, int]]:
@@ -72,36 +44,44 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int
     A null text counts as empty and so is just the end token.  ``with_ids``
     adds the token ids.
     """
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        encoder = ChunkEncoder(tokenizer)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ByteEncoder.of(tokenizer)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "") + end.to_bytes(4, "little")
-                for n, (start, length) in enumerate(cut(len(ids) // 4, size)):
-                    part = ids[4 * start:4 * (start + length)]
-                    rows.append((doc, n, start, length, zlib.crc32(part), *[np.frombuffer(part, "<i4")] * with_ids))
-            yield pd.DataFrame(rows, columns=columns)
+            for first in range(0, batch.num_rows, _HANDED):
+                part = batch.slice(first, _HANDED)
+                tokens = [np.append(encoder.encode(text or ""), np.uint32(end)) for text in part["text"].to_pylist()]
+                rows = [(doc, n, start, length, zlib.crc32(ids[start:start + length]))
+                        for doc, ids in enumerate(tokens) for n, (start, length) in enumerate(cut(len(ids), size))]
+                doc, n, start, length, crc = (np.array(column) for column in zip(*rows))
+                columns = [part["doc_id"].take(pa.array(doc)), pa.array(n, pa.int32()), start, length, crc]
+                if with_ids:
+                    ends = np.concatenate([[0], np.cumsum(length)]).astype("i4")
+                    columns.append(pa.ListArray.from_arrays(ends, np.concatenate(tokens).astype("i4")))
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
+                                                 names)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
     schema += ", ids array<int>" * with_ids
-    columns = [c.split()[0] for c in schema.split(", ")]
-    return docs.select("doc_id", "text").mapInPandas(pieces, schema)
+    names = [c.split()[0] for c in schema.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
-def _filling(gap: int, there: np.ndarray) -> tuple[int, ...] | None:
-    """One, two or three available lengths with the sum ``gap``, longest first."""
-    if there[gap]:
+def _filling(gap: int, there: np.ndarray, most: int = 3) -> tuple[int, ...] | None:
+    """One to ``most`` (three at most) available lengths with the sum ``gap``, longest first."""
+    if most and there[gap]:
         return (gap,)
+    if most < 2:
+        return None
 
-    def pair(total: int, most: int) -> tuple[int, int] | None:
-        low = np.arange(max(1, total - most), total // 2 + 1)
+    def pair(total: int, longest: int) -> tuple[int, int] | None:
+        low = np.arange(max(1, total - longest), total // 2 + 1)
         fits = low[there[low] & there[total - low]]
         return (total - int(fits[0]), int(fits[0])) if len(fits) else None
 
     if two := pair(gap, gap):
         return two
+    if most < 3:
+        return None
     for first in np.flatnonzero(there[:gap - 1])[::-1]:
         if first * 3 < gap:
             break
@@ -113,6 +93,16 @@ def _filling(gap: int, there: np.ndarray) -> tuple[int, ...] | None:
 def packing_plan(counts: dict[int, int], size: int = SIZE) -> list[tuple[int, tuple[int, ...]]]:
     """How often to fill a sequence with which lengths, given how many pieces have each length.
 
+    Filling gaps exactly takes small pieces that could close others later.  So
+    the plan is made with three, two, one and no lengths allowed in a gap, and
+    the shortest is kept: exact fills never cost a sequence over best fit alone.
+    """
+    return min((_plan(counts, size, most) for most in (3, 2, 1, 0)), key=lambda plan: sum(times for times, _ in plan))
+
+
+def _plan(counts: dict[int, int], size: int, most: int) -> list[tuple[int, tuple[int, ...]]]:
+    """A plan whose exact fills close a gap with ``most`` lengths at most; the rest goes where it fits best.
+
     Every entry uses up one of the lengths or one kind of gap, so the plan has a
     few entries for each length at most, however many pieces there are.
     """
@@ -125,7 +115,7 @@ def packing_plan(counts: dict[int, int], size: int = SIZE) -> list[tuple[int, tu
             left[longest] -= 1  # one is placed, the rest may fill its gap
             there = left > 0
             left[longest] += 1
-            fill = _filling(size - longest, there) if longest < size else ()
+            fill = _filling(size - longest, there, most) if longest < size else ()
             if fill is None:
                 break
             need = Counter((longest, *fill))

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline on made-up texts."""
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tessera.llm import packing
 
@@ -8,7 +10,7 @@ def test_packed_sequences_hold_the_tokens(spark):
     texts = {1: "one two three", 2: "  four\nfive ", 3: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: r for r in dict(corpus_pipeline.STAGES)["packing"](spark, docs, "").collect()}
-    encoder = packing.ChunkEncoder(packing.standard_tokenizer())
+    tokenizer = Tokenizer.from_file(packing.standard_tokenizer())
     for doc, text in texts.items():
-        ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END]
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END]
         assert got[doc]["ids"] == ids and got[doc]["length"] == len(ids)
