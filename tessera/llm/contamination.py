@@ -90,8 +90,9 @@ def _possible(docs: DataFrame, found: DataFrame, at: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
                 "start", F.size("terms").alias("size"), "phrase", "terms", "items"))).alias("_hits")))
     hits = hits.withColumnRenamed("doc_id", "_of")
-    texts = docs.select(F.col("doc_id").alias("_doc"), words(F.col("text")).alias("words"))
-    return texts.join(hits, F.col("_doc").eqNullSafe(F.col("_of")), "left").drop("_of")
+    # Texts are cut into words after the join, since they take less room in the shuffle.
+    return (docs.select(F.col("doc_id").alias("_doc"), "text").join(hits, F.col("_doc").eqNullSafe(F.col("_of")), "left")
+            .select("_doc", words(F.col("text")).alias("words"), "_hits"))
 
 
 def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
