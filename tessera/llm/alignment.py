@@ -34,7 +34,7 @@ _SPACE = " \n" + _OTHER
 #: A word with the white space before it.  Tokens may go across other white space than spaces and line feeds.
 _CHUNK = re.compile(f"[ \n][{_SPACE}]*[^{_SPACE}]*(?:[{_OTHER}][{_SPACE}]*[^{_SPACE}]*)*")
 #: Words whose links a worker remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 #: Documents that a task aligns at a time.
 _HANDED = 500
 
@@ -158,6 +158,11 @@ class Aligner:
         return out
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time, so that what a task makes of them stays small."""
+    return (batch.slice(first, rows) for batch in batches for first in range(0, batch.num_rows, rows))
+
+
 def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) aligned: doc_id, n_a, n_b, n_groups, n_overlaps, n_grouped, groups_sha256, pairs.
 
@@ -166,14 +171,12 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner.of(path_a, path_b)
-        for batch in batches:
-            for first in range(0, batch.num_rows, _HANDED):
-                part = batch.slice(first, _HANDED)
-                *counts, groups, pairs = zip(*aligner.align(part["text"].to_pylist()))
-                digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *[pa.array(c, pa.int64()) for c in counts], pa.array(digests),
-                     pa.array(pairs, pa.binary())], names)
+        for part in _slices(batches, _HANDED):
+            *counts, groups, pairs = zip(*aligner.align(part["text"].to_pylist()))
+            digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], *[pa.array(c, pa.int64()) for c in counts], pa.array(digests),
+                 pa.array(pairs, pa.binary())], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {kind}, n_a long, n_b long, n_groups long, n_overlaps long, n_grouped long, "
@@ -185,7 +188,7 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 def pair_counts(aligned: DataFrame, number: np.dtype) -> DataFrame:
     """How often each pair of ids is linked in all texts: pair, n."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, 4 * _HANDED):
             found = pd.Series(np.frombuffer(b"".join(batch["pairs"].to_pylist()), number)).value_counts(sort=False)
             yield pa.RecordBatch.from_arrays([pa.array(found.index.to_numpy().astype("i8")),
                                               pa.array(found.to_numpy().astype("i8"))], ["pair", "n"])
@@ -213,7 +216,7 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     best = (counts["n"] == counts["n"].groupby(counts["pair"] % width).transform("max")).to_numpy(bool)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, _HANDED):
             held = batch["pairs"].to_pylist()
             ends = np.cumsum([0] + [len(h) // number.itemsize for h in held])
             at = np.searchsorted(pairs, np.frombuffer(b"".join(held), number).astype("i8"))
