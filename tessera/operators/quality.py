@@ -49,13 +49,24 @@ def not_null(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
 
 
 def unique(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
-    """Number of key values held by more than one row (NULL equals NULL)."""
-    parts = []
+    """Number of key values held by more than one row (NULL equals NULL).
+
+    All keys of one table (by its label) are counted in one scan of it.
+    """
+    by_table: dict[str, tuple[DataFrame, list[list[str]]]] = {}
     for name, df, keys in tables:
-        dupes = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                   .agg(F.count_if(F.col("_n") > 1).alias("observed")))
-        parts.append(dupes.select(F.lit(name).alias("table_name"),
-                                  F.lit(",".join(keys)).alias("key_columns"), "observed"))
+        by_table.setdefault(name, (df, []))[1].append(keys)
+    parts = []
+    for name, (df, sets) in by_table.items():
+        columns = list(dict.fromkeys(c for keys in sets for c in keys))
+        # The grouping id has a bit for each column that a row is not grouped by, the last column's first.
+        ids = [sum(1 << i for i, c in enumerate(reversed(columns)) if c not in keys) for keys in sets]
+        counts = (df.groupingSets([[F.col(c) for c in keys] for keys in sets], *columns)
+                  .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_n")))
+        repeated = counts.agg(*[F.count_if((F.col("_set") == i) & (F.col("_n") > 1)).alias(f"k{n}") for n, i in enumerate(ids)])
+        parts.append(repeated.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"), F.col(f"k{n}").alias("observed"))
+            for n, keys in enumerate(sets)])).alias("r")).select("r.*"))
     return stack_frames(*parts).withColumn("passed", F.col("observed") == 0)
 
 

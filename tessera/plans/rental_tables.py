@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import month_range, ntz
 from tessera.operators.tables import write_parquet
 from tessera.operators.upserts import stamp_updates
+from tessera.operators.versions import VersionedTable, apply_changes
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -59,3 +60,25 @@ def apply_customer_updates(customers: DataFrame, changes: DataFrame, at: dt.date
                             at.isoformat(sep=" "))
     write_parquet(updated, out)
     return customers.sparkSession.read.parquet(out)
+
+
+def store_customers(customers: DataFrame, out: str) -> None:
+    """Start a stored customer table at ``out`` that ``apply_customer_changes`` keeps up to date."""
+    first = customers.withColumn("change", F.lit(0).cast("long")).withColumn("deleted", F.lit(False))
+    apply_changes(VersionedTable(customers.sparkSession, out), first, ["customer_id"])
+
+
+def apply_customer_changes(spark: SparkSession, changes: DataFrame, out: str) -> None:
+    """Apply inserts, updates and deletes to the stored customers.
+
+    ``changes`` has each customer's whole row, the ``change`` number and whether
+    the customer is ``deleted``.  They may come late, repeated and in any order:
+    the highest number decides, so a deleted customer does not come back through
+    an older change.  Only files with a changed customer are written again.
+    """
+    apply_changes(VersionedTable(spark, out), changes, ["customer_id"])
+
+
+def stored_customers(spark: SparkSession, out: str) -> DataFrame:
+    """The customers stored at ``out``, without deleted ones."""
+    return VersionedTable(spark, out).read().where("not deleted").drop("change", "deleted")

@@ -1,12 +1,13 @@
-"""Bike traffic per city: trips meet the station directory by station id."""
+"""Bike traffic per city and trips with both their stations: trips meet the station directory by station id."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import quality
 from tessera.operators.tables import write_parquet
+from tessera.operators.versions import VersionedTable
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -57,3 +58,59 @@ WHERE id IS NULL OR id NOT IN (SELECT id FROM bike_stations) HAVING COUNT(*) > 0
 def run_city_bike_traffic(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     return city_bike_traffic(read_table(spark, tables_dir, "bike_trips"), read_table(spark, tables_dir, "bike_stations"),
                              out or run_folder(spark, "city_bike_traffic"))
+
+
+#: Radius of the Earth as a sphere, in kilometres.
+EARTH_KM = 6371
+
+
+def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance between two places in degrees; the same both ways, exact for near places too."""
+    lat1, lon1, lat2, lon2 = (F.radians(c.cast("double")) for c in (lat1, lon1, lat2, lon2))
+    across = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.when(across > 1, 1.0).otherwise(across)))
+
+
+def with_role(facts: DataFrame, dimension: DataFrame, key: str, role: str, columns: dict[str, str],
+              required: bool = False) -> DataFrame:
+    """``facts`` with columns of a ``dimension`` that plays one of several roles.
+
+    The fact column ``<role>_<key>`` finds the dimension row by the first of
+    ``columns``; the others are added under their new names.  Facts without such
+    a row stay with NULLs, or go if the role is ``required``.
+    """
+    own, *others = columns
+    part = dimension.select(F.col(own).alias("_role_key"), *[F.col(c).alias(columns[c]) for c in others])
+    return facts.join(part, F.col(f"{role}_{key}") == F.col("_role_key"), "inner" if required else "left").drop("_role_key")
+
+
+def trip_history(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every trip with city and docks of its departure and arrival stations and the kilometres between them.
+
+    The directory is joined once for each end; a station that it does not list
+    leaves that end's columns and the distance NULL.
+    """
+    both = trips
+    for end in ("from", "to"):
+        both = with_role(both, stations, "station_id", end, {
+            "id": "", "city": f"{end}_city", "dpcapacity": f"{end}_docks",
+            "latitude": f"_{end}_lat", "longitude": f"_{end}_lon"})
+    km = distance_km(*[F.col(f"_{end}_{c}") for end in ("from", "to") for c in ("lat", "lon")])
+    return both.select("trip_id", "start_time", "end_time", "bikeid", "usertype", "from_station_id", "from_city",
+                       "from_docks", "to_station_id", "to_city", "to_docks", km.alias("km"))
+
+
+TRIP_HISTORY_SQL = """
+SELECT trip_id, start_time, end_time, bikeid, usertype, from_station_id, a.city AS from_city, a.dpcapacity AS from_docks,
+       to_station_id, b.city AS to_city, b.dpcapacity AS to_docks,
+       2 * 6371 * asin(sqrt(pow(sin(radians(CAST(b.latitude AS DOUBLE) - CAST(a.latitude AS DOUBLE)) / 2), 2)
+           + cos(radians(CAST(a.latitude AS DOUBLE))) * cos(radians(CAST(b.latitude AS DOUBLE)))
+           * pow(sin(radians(CAST(b.longitude AS DOUBLE) - CAST(a.longitude AS DOUBLE)) / 2), 2))) AS km
+FROM bike_trips LEFT JOIN bike_stations a ON from_station_id = a.id LEFT JOIN bike_stations b ON to_station_id = b.id
+"""
+
+
+def run_trip_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store the trip history in place of the last one; readers keep the old one until the new one is whole."""
+    history = trip_history(read_table(spark, tables_dir, "bike_trips"), read_table(spark, tables_dir, "bike_stations"))
+    return VersionedTable(spark, out or run_folder(spark, "trip_history")).replace(history)

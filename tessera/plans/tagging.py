@@ -143,20 +143,21 @@ def _token_triples(toks: Column, language: Column) -> Column:
                         previous.alias("previous"))
 
 
-def pos_tags(toks: Column) -> Column:
+def pos_tags(toks: Column, lang: str | None = None) -> Column:
     """array<struct<result: tag, metadata: map(word -> the token without its
     edge punctuation)>>, one element per token in order (the array index is
-    the token's position)."""
+    the token's position), by the rules of the language that ``lang`` names."""
     def annotate(t):
-        return F.struct(_tag(t["token"], t["previous"], t["core"], _language(None)).alias("result"),
+        return F.struct(_tag(t["token"], t["previous"], t["core"], _language(lang)).alias("result"),
                         F.create_map(F.lit("word"), t["core"]).alias("metadata"))
-    return F.transform(_token_triples(toks, _language(None)), annotate)
+    return F.transform(_token_triples(toks, _language(lang)), annotate)
 
 
-def annotate_tokens(posts: DataFrame, col: str = "text") -> DataFrame:
-    """Each post, its text included, with ``pos``: one tag and its metadata per token."""
+def annotate_tokens(posts: DataFrame, col: str = "text", lang: str | None = None) -> DataFrame:
+    """Each post, its text included, with ``pos``: one tag and its metadata per
+    token, by the rules of each post's language (``lang``, see ``tagged_tokens``)."""
     return (posts.withColumn("_tokens", tokens(F.col(col)))
-                .withColumn("pos", pos_tags(F.col("_tokens"))).drop("_tokens"))
+                .withColumn("pos", pos_tags(F.col("_tokens"), lang)).drop("_tokens"))
 
 
 def tagged_tokens(posts: DataFrame, col: str = "text", lang: str | None = None) -> DataFrame:
@@ -183,7 +184,7 @@ def proper_noun_counts(posts: DataFrame, col: str = "text", lang: str | None = N
 
 def run_annotate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
-    return annotate_tokens(posts)
+    return annotate_tokens(posts, lang="lang")
 
 
 def run_proper_noun_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import month_range, ntz
 from tessera.operators import quality
+from tessera.operators.versions import VersionedTable
 from tessera.operators.tables import replace_partitions, write_parquet
 from tessera.session import run_folder
 from tessera.sources.tables import BIKE_TRIPS, read_table
@@ -173,8 +174,7 @@ def checked_trips_load(trips: DataFrame, out: str) -> DataFrame:
     write_parquet(trips, f"{out}/trips")
     staged = spark.read.parquet(f"{out}/trips")
     quality.enforce(quality.has_rows({"trips": staged}))
-    write_parquet(duration_facts(staged), f"{out}/trips_facts")
-    return spark.read.parquet(f"{out}/trips_facts")
+    return VersionedTable(spark, f"{out}/trips_facts").replace(duration_facts(staged))
 
 
 # --- entry points ------------------------------------------------------------
@@ -197,8 +197,7 @@ def run_trips_backfill(spark: SparkSession, tables_dir: str, out: str | None = N
 
 def run_station_traffic(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "station_traffic")
-    write_parquet(station_traffic(_trips(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).replace(station_traffic(_trips(spark, tables_dir)))
 
 
 def run_rider_cohorts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -217,14 +216,12 @@ def run_cohort_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_trip_facts_by_bike(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "trip_facts")
-    write_parquet(duration_facts(_trips(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).replace(duration_facts(_trips(spark, tables_dir)))
 
 
 def run_lifetime_rides(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "lifetime_rides")
-    write_parquet(lifetime_rides(_trips(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    return VersionedTable(spark, out).replace(lifetime_rides(_trips(spark, tables_dir)))
 
 
 def run_checked_trips_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

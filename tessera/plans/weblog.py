@@ -25,6 +25,8 @@ _WHOLE_LINE = "(?Us)" + CLF_PATTERN + ".*"
 _REWRITTEN = "\n$1\n$2\n$3\n$5\n$6\n$7\n$8\n$9\n$4"
 FIELDS = ["host", "client_identd", "user_id", "method", "endpoint", "protocol", "response_code",
           "content_size", "date_time"]
+#: Groups of the pattern that hold fields which every accepted line has.
+_GROUPS = {"host": 1, "endpoint": 6}
 REQUEST_COLUMNS = ["host", "client_identd", "user_id", "date_time", "ts", "method", "endpoint",
                    "protocol", "response_code", "content_size"]
 
@@ -86,6 +88,17 @@ def top_requests(requests: DataFrame, by: str, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("requests").desc(), F.col(by)], k)
 
 
+def top_fields(lines: DataFrame, field: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent values of ``field`` (a text that is never empty) in raw lines.
+
+    Each line is matched once, for this field alone.  Lines that do not parse
+    give an empty text, whose requests do not count.
+    """
+    value = F.regexp_extract("line", "(?U)" + CLF_PATTERN, _GROUPS[field]).alias(field)
+    counts = lines.select(value).groupBy(field).agg(F.count_if(F.col(field) != "").alias("requests"))
+    return top_k(counts.where("requests > 0"), [F.col("requests").desc(), F.col(field)], k)
+
+
 def largest_responses(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_k(requests.select("endpoint", "content_size"),
                  [F.col("content_size").desc_nulls_last(), F.col("endpoint")], k)
@@ -123,11 +136,11 @@ def run_parse_access_log(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def run_top_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_requests(split_requests(_lines(spark, tables_dir))[0], "host")
+    return top_fields(_lines(spark, tables_dir), "host")
 
 
 def run_top_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_requests(split_requests(_lines(spark, tables_dir))[0], "endpoint")
+    return top_fields(_lines(spark, tables_dir), "endpoint")
 
 
 def run_largest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,3 +37,13 @@ def test_proper_nouns_by_language(spark, tmp_path):
     counts = {r.word: r["count"] for r in tagging.run_proper_noun_counts(spark, str(tmp_path)).collect()}
     assert counts == {"Ann": 1, "Die": 1, "Hard": 1, "Anna": 1, "Berlin": 1, "Marie": 1, "Europe": 1, "Luc": 1,
                       "Carmen": 1, "Pablo": 1, "Zoe": 2}
+
+
+def test_posts_are_tagged_by_their_own_language(spark, tmp_path):
+    text = "Gestern sah sie die Stadt und den Fluss"
+    posts = spark.createDataFrame([(1, "de", "a", text), (2, "en", "a", text)], "doc_id long, lang string, source string, text string")
+    posts.write.parquet(f"{tmp_path}/documents.parquet")
+    tags = {r["doc_id"]: {t["metadata"]["word"]: t["result"] for t in r["pos"]}
+            for r in tagging.run_annotate_tokens(spark, str(tmp_path)).collect()}
+    assert [tags[1][w] for w in ("sie", "die", "und", "den", "Stadt")] == ["PRP", "DT", "CC", "DT", "NN"]
+    assert tags[2]["und"] == "NN" and tags[2]["Stadt"] == "NNP"
