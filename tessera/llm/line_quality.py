@@ -160,7 +160,7 @@ def line_quality(docs: DataFrame, field: LineField, share: float = CONTENT_SHARE
 
     ``base_failed`` marks texts under 50 words and those with over half of their
     words in repeated runs of three; they are never kept.  Null and empty texts
-    have no words and fail.
+    have no words and fail.  Repeated rows are judged each for itself.
     """
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_share"]
 
@@ -170,9 +170,11 @@ def line_quality(docs: DataFrame, field: LineField, share: float = CONTENT_SHARE
                                 for doc, text in zip(batch["doc_id"], batch["text"])], columns=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, " + ", ".join(f"{n} long" for n in names[1:-1]) + ", content_share double"
+    schema = "doc_id string, " + ", ".join(f"{n} long" for n in names[1:-1]) + ", content_share double"
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (docs.select("doc_id", "text").mapInPandas(counted, schema).withColumn("base_failed", failed)
+    # As text, since pandas turns whole numbers next to a null into floating-point ones.
+    return (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(counted, schema)
+            .withColumn("doc_id", F.col("doc_id").cast(kind)).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= share)))
 
 

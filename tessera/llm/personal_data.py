@@ -133,16 +133,16 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     return F.when(F.contains(text, F.lit(kind.hint)), placed).otherwise(nothing) if kind.hint else placed
 
 
-def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
+def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, into: str = "personal_data") -> DataFrame:
     """``docs`` with ``personal_data``: its spans by start, then by kind.
 
     Each span has ``start, rank, end, kind, score``.  A null or empty text has
     none.  Equal rows get equal spans; an empty table stays empty.  A column
-    named personal_data is replaced.
+    named ``into`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     every = F.concat(*[_spans(text, i, kind) for i, kind in enumerate(kinds)])
-    return docs.withColumn("personal_data", F.array_sort(every))
+    return docs.withColumn(into, F.array_sort(every))
 
 
 def mask_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
@@ -151,7 +151,7 @@ def mask_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> Data
     Where spans overlap, the one that starts first (the longer, if several do)
     names the mask and everything that they cover goes.  Null texts stay null.
     """
-    found = find_personal_data(docs.withColumn("_source_text", F.col("text")), kinds)
+    found = find_personal_data(docs.withColumn("_source_text", F.col("text")), kinds, into="_spans")
 
     def masked(text: Column, spans: Column) -> Column:
         start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
@@ -163,7 +163,7 @@ def mask_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> Data
                             F.greatest(state["at"], span["end"]).alias("at"))
         return F.aggregate(spans, start, step, lambda s: F.concat(s["done"], F.substr(text, (s["at"] + 1).cast("int"))))
 
-    changed = F.when(F.size("personal_data") > 0, masked(F.col("_source_text"), F.col("personal_data")))
+    changed = F.when(F.size("_spans") > 0, masked(F.col("_source_text"), F.col("_spans")))
     return found.withColumn("text", F.coalesce(changed, F.col("_source_text"))).select(*docs.columns)
 
 

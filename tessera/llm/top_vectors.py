@@ -88,7 +88,8 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
     Both sides hold ``vec_id, vector`` of whole numbers (see ``whole_vectors``);
     shorter vectors count as filled up with zeros.  Returns ``query_id, rank,
     vec_id, score``; ties go to the smaller id, and a query has fewer rows if
-    there are fewer vectors.
+    there are fewer vectors.  Of rows that repeat a vec_id one counts, that with
+    the greatest vector.
     """
     blocks = max(1, math.ceil(vectors.count() / BLOCK))
     groups = max(1, math.ceil(queries.count() / QUERIES))
@@ -97,8 +98,15 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
         return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long")))))
 
+    def single(rows: pd.DataFrame) -> pd.DataFrame:
+        """Rows with one id are all here, since an id is dealt to one group."""
+        if not rows["vec_id"].duplicated().any():
+            return rows
+        return rows.sort_values("vector", key=lambda v: v.map(tuple)).drop_duplicates("vec_id", keep="last")
+
     def best(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         names = ["query_id", "vec_id", "score"]
+        asked, held = single(asked), single(held)
         if asked.empty or held.empty:
             return pd.DataFrame(columns=names)
         size = max(max(map(len, asked["vector"])), max(map(len, held["vector"])))
