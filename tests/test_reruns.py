@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.versions import VersionedTables
 from tessera.plans import activity_star, benchmark, trips
 from tessera.sources.tables import read_table
 
@@ -16,14 +17,14 @@ def inputs(spark, odd_dir):
 def test_a_second_load_appends_facts_under_new_ids(spark, inputs, tmp_path, build, first):
     once = build(*inputs, str(tmp_path)).count()
     build(*inputs, str(tmp_path))
-    ids = [r[0] for r in spark.read.parquet(f"{tmp_path}/songplays").select("songplay_id").collect()]
+    ids = [r[0] for r in VersionedTables(spark, str(tmp_path)).read("songplays").select("songplay_id").collect()]
     assert sorted(ids) == list(range(first, first + 2 * once))
 
 
 def test_a_second_load_keeps_one_row_per_user(spark, inputs, tmp_path):
     for _ in range(2):
         activity_star.build_row_star(*inputs, str(tmp_path))
-    users = [r[0] for r in spark.read.parquet(f"{tmp_path}/users").select("user_id").collect()]
+    users = [r[0] for r in VersionedTables(spark, str(tmp_path)).read("users").select("user_id").collect()]
     assert None in users and len(users) == len(set(users))
 
 
@@ -42,3 +43,16 @@ def test_facts_without_a_parent_drop_out(spark):
                                   "lo_partkey long, lo_suppkey long, lo_custkey long")
     keys = [spark.createDataFrame([(1,)], f"{k} long") for k in ("p_partkey", "s_suppkey", "c_custkey")]
     assert benchmark.complete_orders(facts, *keys).count() == 1
+
+
+def test_a_stopped_load_leaves_the_old_tables(spark, inputs, tmp_path, monkeypatch):
+    activity_star.build_row_star(*inputs, str(tmp_path))
+    star = VersionedTables(spark, str(tmp_path))
+    before = {n: star.read(n).count() for n in ("songs", "artists", "users", "time", "songplays")}
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(VersionedTables, "_publish", stop)
+    with pytest.raises(RuntimeError):
+        activity_star.build_row_star(*inputs, str(tmp_path))
+    assert {n: star.read(n).count() for n in before} == before
