@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import quality
@@ -114,3 +114,39 @@ def run_trip_history(spark: SparkSession, tables_dir: str, out: str | None = Non
     """Store the trip history in place of the last one; readers keep the old one until the new one is whole."""
     history = trip_history(read_table(spark, tables_dir, "bike_trips"), read_table(spark, tables_dir, "bike_stations"))
     return VersionedTable(spark, out or run_folder(spark, "trip_history")).replace(history)
+
+
+def station_morning_stock(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight to serve every trip of the day.
+
+    A departure takes a bike and an arrival brings one; those of one instant
+    cancel out.  The highest net loss of the day is the bikes needed, the highest
+    net gain the docks.  ``enough`` says whether the station has docks for both.
+    """
+    ends = F.array(F.struct(F.col("from_station_id").alias("station_id"), F.col("start_time").alias("at"), F.lit(1).alias("taken")),
+                   F.struct(F.col("to_station_id").alias("station_id"), F.col("end_time").alias("at"), F.lit(-1).alias("taken")))
+    instants = (trips.select(F.explode(ends).alias("e")).select("e.*").where("at is not null")
+                .groupBy("station_id", F.to_date("at").alias("day"), "at").agg(F.sum("taken").alias("taken")))
+    # A window holds one station's day, so it does not grow with the years.
+    so_far = Window.partitionBy("station_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    needs = (instants.withColumn("loss", F.sum("taken").over(so_far)).groupBy("station_id", "day")
+             .agg(F.greatest(F.max("loss"), F.lit(0)).alias("bikes_needed"), F.greatest(-F.min("loss"), F.lit(0)).alias("docks_needed")))
+    return (needs.join(stations.select(F.col("id").alias("station_id"), F.col("dpcapacity").alias("docks")), "station_id", "left")
+            .withColumn("enough", F.col("bikes_needed") + F.col("docks_needed") <= F.col("docks")))
+
+
+STATION_MORNING_STOCK_SQL = """
+WITH ends AS (SELECT from_station_id AS station_id, start_time AS moment, 1 AS taken FROM bike_trips
+              UNION ALL SELECT to_station_id, end_time, -1 FROM bike_trips WHERE end_time IS NOT NULL),
+instants AS (SELECT station_id, moment, SUM(taken) AS taken FROM ends GROUP BY ALL),
+losses AS (SELECT station_id, CAST(moment AS DATE) AS day,
+                  SUM(taken) OVER (PARTITION BY station_id, CAST(moment AS DATE) ORDER BY moment) AS loss FROM instants),
+needs AS (SELECT station_id, day, CAST(greatest(MAX(loss), 0) AS BIGINT) AS bikes_needed,
+                 CAST(greatest(-MIN(loss), 0) AS BIGINT) AS docks_needed FROM losses GROUP BY ALL)
+SELECT needs.*, dpcapacity AS docks, bikes_needed + docks_needed <= dpcapacity AS enough
+FROM needs LEFT JOIN bike_stations ON station_id = id
+"""
+
+
+def run_station_morning_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_morning_stock(read_table(spark, tables_dir, "bike_trips"), read_table(spark, tables_dir, "bike_stations"))
