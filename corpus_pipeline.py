@@ -10,28 +10,28 @@ from tessera.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model learnt from the labelled ones finds toxic."""
+    """Drop documents that a model learnt from the labelled ones finds toxic; null and empty texts are scored too."""
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out())
     return toxicity.drop_toxic(docs, toxicity.learn(read_table(spark, sf_dir, "documents"), labels))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, that with the least id; null and empty texts are nobody's copies."""
     return near_copies.drop_near_copies(docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in the texts."""
+    """Mask personal data in the texts; null texts stay null."""
     return personal_data.mask_personal_data(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source to its target weight; documents may go or come twice."""
+    """Take each source, a missing one included, to its target weight; documents may go or come twice."""
     return mixing.mixed_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and place them, with their token ids, in sequences."""
+    """Tokenise the texts and place them, with their token ids, in sequences; a null or empty text is one end token."""
     return packing.pack_documents(docs, packing.standard_tokenizer(), with_ids=True)
 
 

@@ -83,11 +83,6 @@ def rejected_lines(spark: SparkSession, out: str) -> DataFrame:
     return read_stored(spark, out, "accepted=false", ["line"])
 
 
-def top_requests(requests: DataFrame, by: str, k: int = 10) -> DataFrame:
-    counts = requests.groupBy(by).agg(F.count(F.lit(1)).alias("requests"))
-    return top_k(counts, [F.col("requests").desc(), F.col(by)], k)
-
-
 def top_fields(lines: DataFrame, field: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent values of ``field`` (a text that is never empty) in raw lines.
 
