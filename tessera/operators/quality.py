@@ -61,8 +61,10 @@ def unique(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
         columns = list(dict.fromkeys(c for keys in sets for c in keys))
         # The grouping id has a bit for each column that a row is not grouped by, the last column's first.
         ids = [sum(1 << i for i, c in enumerate(reversed(columns)) if c not in keys) for keys in sets]
-        counts = (df.groupingSets([[F.col(c) for c in keys] for keys in sets], *columns)
-                  .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_n")))
+        # A single key needs no copy of each row for every set of columns.
+        several = len(sets) > 1
+        grouped = df.groupingSets([[F.col(c) for c in keys] for keys in sets], *columns) if several else df.groupBy(*columns)
+        counts = grouped.agg((F.grouping_id() if several else F.lit(0)).alias("_set"), F.count(F.lit(1)).alias("_n"))
         repeated = counts.agg(*[F.count_if((F.col("_set") == i) & (F.col("_n") > 1)).alias(f"k{n}") for n, i in enumerate(ids)])
         parts.append(repeated.select(F.explode(F.array(*[
             F.struct(F.lit(name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"), F.col(f"k{n}").alias("observed"))

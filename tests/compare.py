@@ -73,9 +73,9 @@ def assert_same(spark_rows, duck_rows, ordered=False, places=17, rel=1e-9):
     a, b = normalise_rows(spark_rows, places), normalise_rows(duck_rows, places)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     if not ordered:
-        # Sort on a coarse rounding so near-equal floats line up.
+        # Sort on a coarse rounding so near-equal floats line up; rows it makes equal go by their full values.
         ka, kb = normalise_rows(spark_rows, 6), normalise_rows(duck_rows, 6)
-        a = [r for _, r in sorted(zip(ka, a), key=lambda p: _key(p[0]))]
-        b = [r for _, r in sorted(zip(kb, b), key=lambda p: _key(p[0]))]
+        a = [r for _, r in sorted(zip(ka, a), key=lambda p: (_key(p[0]), _key(p[1])))]
+        b = [r for _, r in sorted(zip(kb, b), key=lambda p: (_key(p[0]), _key(p[1])))]
     for i, (x, y) in enumerate(zip(a, b)):
         assert _close(x, y, rel), f"row {i}: {x} != {y}"
