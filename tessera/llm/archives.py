@@ -126,7 +126,7 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFram
     write_archives(resolve_revisits(pages, least_bytes), path)
     records = read_archives(pages.sparkSession, path, with_payload=False)
     responses = (records.where("record_type = 'response'")
-                 .select(F.col("page_id").alias("refers_to"), "digest", F.col("payload_bytes").alias("_bytes")).distinct())
+                 .groupBy(F.col("page_id").alias("refers_to"), "digest").agg(F.max("payload_bytes").alias("_bytes")))
     # A page_id may stand for several payloads; only the one with the same digest is referred to.
     full = records.join(responses, ["refers_to", "digest"], "left")
     return full.select("page_id", F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"),
