@@ -212,6 +212,18 @@ def test_top_vectors_match_brute_force(spark):
     assert sorted(got) == expected
 
 
+def test_toxicity_by_frequent_word_beginnings():
+    # Made-up texts: all hold both beginnings somewhere, only the rate tells the labels apart.
+    def text(i, toxic):
+        common, rare = ("grum", "flan") if toxic else ("flan", "grum")
+        filler = words(i, 100 + 40 * (i % 9))
+        return " ".join([*filler, rare, *[f"{common}{w}" for w in filler[::20]]])
+    labels = np.array([int(i % 5 == 0) for i in range(400)])
+    texts = [text(i, y) for i, y in enumerate(labels)]
+    model = toxicity.fit(texts[:300], labels[:300])
+    assert [int(model.score(t) >= 0.5) for t in texts[300:]] == labels[300:].tolist()
+
+
 def test_toxicity_on_held_out_texts(spark):
     insults = ["grumblik", "snorvex", "plonkard"]
     texts = [" ".join(words(i, 40) + ([insults[i % 3]] * 2 if i % 4 == 0 else [])) for i in range(400)]
