@@ -3,11 +3,16 @@
 Long runs of key-like characters are the candidates.  A forest trained on
 labelled findings keeps the real ones by length, character transitions,
 dictionary coverage, the document's path and the words next to the candidate.
-Everything runs as built-in functions and JVM-side model code.
+The dictionary and how often one letter follows another are counted in the
+texts themselves, so they suit their languages.  Everything runs as built-in functions and JVM-side model code.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from dataclasses import dataclass
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,15 +28,53 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
 NEARBY = 40
 #: Most labelled findings that the forest is fitted on.
 SAMPLE = 50_000
-#: Words and word endings that mark a run of letters as language.
-DICTIONARY = ("tion", "ment", "keit", "lich", "the", "and", "ing", "ent", "ion", "est", "der", "sch", "que", "ado",
-              "con", "eur", "aux", "ble", "ung", "ein", "ich", "ver", "her", "for", "all")
+#: Most words in the dictionary, the most frequent ones, and the letters of each.
+WORDS, WORD_LETTERS = 400, (4, 30)
+#: Share of all letter pairs that unseen pairs count as, in natural logarithms about -14.
+UNSEEN = 1e-6
+
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+
+FEATURES = ["length", "changes", "transitions", "digits", "capitals", "distinct", "coverage", "test_path", "key_before",
+            "id_before", "assigned", "quoted"]
 
-FEATURES = ["length", "changes", "digits", "capitals", "distinct", "coverage", "test_path", "key_before", "id_before",
-            "assigned", "quoted"]
 
+@dataclass(frozen=True)
+class Language:
+    """What words look like: frequent ``words``, and the log share of each letter ``pairs`` holds."""
+    words: tuple[str, ...]
+    pairs: dict[str, float]
 
-def secret_candidates(docs: DataFrame, path: str = "source", dictionary: tuple[str, ...] = DICTIONARY) -> DataFrame:
+
+def learn_language(docs: DataFrame, words: int = WORDS) -> Language:
+    """Count the words and letter pairs of all texts; a corpus without words gives an empty language.
+
+    Only the dictionary and the at most 676 pairs of letters leave the executors.
+    """
+    shortest, longest = WORD_LETTERS
+    word = F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")
+    counts = staged(docs.select(word).where(F.length("word").between(2, longest)).groupBy("word")
+                    .agg(F.count(F.lit(1)).alias("n")), "secret-words")
+    frequent = counts.where(F.length("word") >= shortest).orderBy(F.desc("n"), "word").limit(words).collect()
+    pair = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substr(F.col("word"), i, F.lit(2)))
+    pairs = counts.select(F.explode(pair).alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    total = sum(r["n"] for r in pairs)
+    return Language(tuple(r["word"] for r in frequent), {r["pair"]: math.log(r["n"] / total + UNSEEN) for r in pairs})
+
+
+def _transitions(value: Column, language: Language) -> Column:
+    """Mean log share of the letter pairs in ``value``; pairs with other characters count as unseen."""
+    symbols = " " + _LETTERS
+    shares = F.split(F.lit(",".join(str(language.pairs.get(a + b, math.log(UNSEEN))) for a in symbols for b in symbols)),
+                     ",").cast("array<double>")
+    codes = F.transform(F.split(F.lower(value), ""), lambda c: F.position(c, F.lit(_LETTERS)))
+    steps = F.length(value) - 1
+    each = bound(codes, lambda c: F.zip_with(F.slice(c, F.lit(1), steps), F.slice(c, F.lit(2), steps),
+                                             lambda a, b: F.element_at(shares, a * len(symbols) + b + 1)))
+    return F.aggregate(each, F.lit(0.0), lambda total, share: total + share) / steps
+
+
+def secret_candidates(docs: DataFrame, language: Language, path: str = "source") -> DataFrame:
     """One row per candidate in ``docs`` (doc_id, text and the ``path`` column).
 
     Returns ``doc_id, start, value`` and the features.  ``start`` counts
@@ -63,15 +106,17 @@ def secret_candidates(docs: DataFrame, path: str = "source", dictionary: tuple[s
     classed = F.translate(classed, "123456789", "0" * 9)
     runs = F.length(F.regexp_replace(classed, r"(.)\1+", "$1")) - 1
     length = F.length(value)
-    words = F.length(F.regexp_replace(F.lower(value), "|".join(dict.fromkeys(dictionary)), ""))
+    # The longest word that fits is taken; an empty dictionary covers nothing.
+    words = "|".join(sorted(map(re.escape, language.words), key=lambda w: (-len(w), w))) or "(?!)"
     share = lambda pattern: F.length(F.regexp_replace(value, pattern, "")) / length
     features = {
         "length": length.cast("double"),
         "changes": runs / length,
+        "transitions": _transitions(value, language),
         "digits": share("[^0-9]"),
         "capitals": share("[^A-Z]"),
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / length,
-        "coverage": 1 - words / length,
+        "coverage": 1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length,
         "test_path": F.coalesce(F.col("_path").rlike("(?i)test|example|sample|doc|mock"), F.lit(False)).cast("double"),
         "key_before": F.col("_before").rlike("(?i)key|token|secret|passw|pwd|auth|bearer|credential").cast("double"),
         "id_before": F.col("_before").rlike("(?i)sha|hash|commit|uuid|digest|card|order|id\\W*$").cast("double"),

@@ -89,7 +89,8 @@ def test_secret_forest_drops_false_findings(spark):
     r = random.Random(5)
     key = lambda: "".join(r.choice("0123456789abcdef") for _ in range(40))
     texts = [f'word token = "{key()}" end' if i % 2 else f"order number {r.randrange(10**15, 10**16)} thanks" for i in range(80)]
-    found = secrets.secret_candidates(documents(spark, [*texts, None, "", "short"]))
+    docs = documents(spark, [*texts, None, "", "short"])
+    found = secrets.secret_candidates(docs, secrets.learn_language(docs))
     forest = secrets.fit(found.withColumn("label", F.col("doc_id").cast("int") % 2).where("doc_id < 50"))
     kept = secrets.confirmed_secrets(found, forest).collect()
     assert {r["doc_id"] for r in kept} == set(range(1, 80, 2))
@@ -97,6 +98,21 @@ def test_secret_forest_drops_false_findings(spark):
     assert secrets.fit(found.withColumn("label", F.lit(1))) is None
 
 
+def test_language_is_counted_in_the_texts(spark):
+    docs = documents(spark, ["Abab abab, zz", None, "", "abab1ccdd abababababababababab 0123456789012345"])
+    language = secrets.learn_language(docs, words=1)
+    assert language.words == ("abab",)
+    pairs = {p: round((math.exp(x) - secrets.UNSEEN) * 32) for p, x in language.pairs.items()}
+    assert pairs == {"ab": 16, "ba": 12, "zz": 1, "cc": 1, "cd": 1, "dd": 1}
+    rows_ = {r["value"]: r for r in secrets.secret_candidates(docs, language).collect()}
+    like, unlike = rows_["abababababababababab"], rows_["0123456789012345"]
+    assert like["coverage"] == 1 and unlike["coverage"] == 0
+    assert like["transitions"] == pytest.approx((10 * language.pairs["ab"] + 9 * language.pairs["ba"]) / 19)
+    assert unlike["transitions"] == pytest.approx(math.log(secrets.UNSEEN))
+    empty = secrets.learn_language(docs.limit(0))
+    assert empty == secrets.Language((), {}) and secrets.secret_candidates(docs, empty).count() == 2
+
+
 def test_lines_decide_quality(spark):
     good = [". ".join(" ".join(words((i, k), 12)) for k in range(3)) + ".\n" + " ".join(words(i, 30)) + "." for i in range(40)]
     bad = ["\n".join(" ".join(w.upper() + "!!" for w in words((i, k), 20)) for k in range(4)) for i in range(20)]
