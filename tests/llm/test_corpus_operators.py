@@ -240,6 +240,14 @@ def test_toxicity_by_frequent_word_beginnings():
     assert [int(model.score(t) >= 0.5) for t in texts[300:]] == labels[300:].tolist()
 
 
+def test_toxicity_by_the_ends_of_long_words():
+    # Made-up texts: the labels differ only in letters far from the beginning of a word.
+    texts = [" ".join([*words(i, 60), "counterrevolution" + ("grumblik" if i % 4 == 0 else "flanders")]) for i in range(400)]
+    labels = np.array([int(i % 4 == 0) for i in range(400)])
+    model = toxicity.fit(texts[:300], labels[:300])
+    assert [int(model.score(t) >= 0.5) for t in texts[300:]] == labels[300:].tolist()
+
+
 def test_toxicity_on_held_out_texts(spark):
     insults = ["grumblik", "snorvex", "plonkard"]
     texts = [" ".join(words(i, 40) + ([insults[i % 3]] * 2 if i % 4 == 0 else [])) for i in range(400)]
