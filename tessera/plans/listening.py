@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_ms_to_timestamp
-from tessera.operators.keys import sparse_ids
+from tessera.operators.keys import dense_ids
 from tessera.operators.relational import pick_per_key
 from tessera.operators.tables import write_parquet
 from tessera.operators.windows import previous_value
@@ -84,21 +84,23 @@ GROUP BY cohort_week, week, cohort_size
 def songs_played_together(log: DataFrame, out: str, k: int = 10) -> DataFrame:
     """For each song the ``k`` others that share most sessions with it.
 
-    A song is an (artist, title) pair.  Songs are numbered in a table under
-    ``out`` first, so that pairs are counted on two numbers instead of four texts.
+    A song is an (artist, title) pair.  Songs are numbered by artist and title
+    in a table under ``out`` first, so that numbers stand for names in counting
+    and in ties.  Each song gets the song lists of its sessions, which move
+    between tasks at a fraction of the size of single pairs; the pairs are
+    made, counted and ranked where the lists arrive.
     """
     plays = log.where((F.col("page") == "NextSong") & F.col("artist").isNotNull() & F.col("song").isNotNull())
-    write_parquet(sparse_ids(plays.select("artist", "song").distinct(), "id"), f"{out}/songs")
+    numbered = dense_ids(plays.select("artist", "song").distinct(), [F.col("artist"), F.col("song")], "id")
+    write_parquet(numbered.withColumn("id", F.col("id").cast("int")), f"{out}/songs")
     songs = log.sparkSession.read.parquet(f"{out}/songs")
-    heard = plays.join(songs, ["artist", "song"]).select("sessionId", "id").distinct()
-    pairs = (heard.withColumnRenamed("id", "one").join(heard.withColumnRenamed("id", "other"), "sessionId")
-             .where("one < other").groupBy("one", "other").agg(F.count(F.lit(1)).alias("sessions")))
-    both = pairs.select(F.explode(F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other"))))
-                        .alias("p"), "sessions").select("p.*", "sessions")
-    named = both.join(songs.select(F.col("id").alias("other"), F.col("artist").alias("other_artist"),
-                                   F.col("song").alias("other_song")), "other")
-    best = Window.partitionBy("one").orderBy(F.desc("sessions"), "other_artist", "other_song")
-    ranked = named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    sessions = plays.join(songs, ["artist", "song"]).groupBy("sessionId").agg(F.collect_set("id").alias("heard"))
+    lists = sessions.where(F.size("heard") > 1).select(F.explode("heard").alias("one"), "heard").repartition("one")
+    pairs = (lists.select("one", F.explode("heard").alias("other")).where("one != other")
+             .groupBy("one", "other").agg(F.count(F.lit(1)).alias("sessions")))
+    best = Window.partitionBy("one").orderBy(F.desc("sessions"), "other")
+    ranked = (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+              .join(songs.toDF("other_artist", "other_song", "other"), "other"))
     return (ranked.join(songs.withColumnRenamed("id", "one"), "one")
             .select("artist", "song", "rank", "other_artist", "other_song", "sessions"))
 

@@ -1,10 +1,12 @@
 """Every check seen to pass and to fail, and the physical plans of key jobs."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import quality
-from tessera.plans import activity, benchmark
+from tessera.plans import activity, benchmark, listening
 from tessera.sources.tables import read_table
 
 
@@ -111,3 +113,9 @@ def test_hot_partition_value_is_written_by_many_tasks(spark, tmp_path):
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(files(1)) > n // 2              # the hot value is spread over most tasks
     assert spark.read.parquet(str(out)).count() == 3000
+
+
+def test_song_pairs_are_counted_where_the_lists_arrive(spark, sf001, tmp_path):
+    plan = _plan(listening.songs_played_together(read_table(spark, sf001, "activity_log"), str(tmp_path)))
+    assert re.search(r"Exchange hashpartitioning\(one#\d+, \d+\)", plan)
+    assert not re.search(r"Exchange hashpartitioning\(one#\d+L?, other", plan)
