@@ -197,9 +197,10 @@ def run_avg_songs_between_home_rows(spark: SparkSession, tables_dir: str) -> Dat
 
 def pages_not_visited_anonymous(log: DataFrame) -> DataFrame:
     """Distinct pages never reached by the signed-out (empty id) visitor.
-    EXCEPT DISTINCT semantics: NULL equals NULL."""
-    return (log.select("page")
-               .subtract(log.where(F.col("userId") == "").select("page")))
+    A NULL page counts as a page.  Visits are counted before the shuffle, so a
+    busy page costs no single task."""
+    return (log.groupBy("page").agg(F.count_if(F.col("userId") == "").alias("visits"))
+               .where("visits = 0").select("page"))
 
 
 PAGES_NOT_VISITED_ANONYMOUS_SQL = """

@@ -115,6 +115,11 @@ def test_hot_partition_value_is_written_by_many_tasks(spark, tmp_path):
     assert spark.read.parquet(str(out)).count() == 3000
 
 
+def test_unvisited_pages_take_one_aggregate(spark, sf001):
+    plan = _plan(activity.pages_not_visited_anonymous(read_table(spark, sf001, "activity_log")))
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_song_pairs_are_counted_where_the_lists_arrive(spark, sf001, tmp_path):
     plan = _plan(listening.songs_played_together(read_table(spark, sf001, "activity_log"), str(tmp_path)))
     assert re.search(r"Exchange hashpartitioning\(one#\d+, \d+\)", plan)
