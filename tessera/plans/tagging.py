@@ -93,14 +93,22 @@ def _in_list(word: Column, tag: str, language: Column) -> Column:
     return F.concat(language, F.lit(" "), word).isin(*listed)
 
 
-def _tag(token: Column, previous: Column, core: Column, language: Column) -> Column:
-    """Penn tag of one token (``core``: the token without edge punctuation).
+def _context(previous: Column, language: Column) -> tuple[Column, Column]:
+    """What the token before one says of it: that it starts a sentence, and that it is a German noun if it has a capital."""
+    # Few tokens hold a full stop or the like, so few reach the pattern.
+    marked = previous.contains(".") | previous.contains("!") | previous.contains("?")
+    starts = previous.isNull() | (marked & previous.rlike(r"[.!?][\p{Pe}\p{Pf}\"']*$"))
+    return starts, F.coalesce((language == "de") & F.lower(previous).isin(*BEFORE_NOUNS), F.lit(False))
+
+
+def _tag(token: Column, core: Column, language: Column, sentence_start: Column, before_noun: Column) -> Column:
+    """Penn tag of one token (``core``: the token without edge punctuation;
+    ``sentence_start`` and ``before_noun``: its ``_context``).
     Branches are tried in order and only until one matches, so the cheap
     tests (punctuation, word list) come first."""
     word = F.lower(core)
     first = F.substring(core, 1, 1)
     capital = (F.upper(first) == first) & (F.lower(first) != first)
-    sentence_start = previous.isNull() | previous.rlike(r"[.!?][\p{Pe}\p{Pf}\"']*$")
     tag = F.when(core == "", F.when(token.contains("."), F.lit("."))
                  .when(token.contains("!") | token.contains("?"), F.lit("."))
                  .when(token.contains(","), F.lit(","))
@@ -109,7 +117,7 @@ def _tag(token: Column, previous: Column, core: Column, language: Column) -> Col
     for name in CLOSED_CLASS:
         tag = tag.when(_in_list(word, name, language), F.lit(name))
     proper = capital & ~sentence_start
-    german_noun = (language == "de") & proper & (F.lower(previous).isin(*BEFORE_NOUNS) | core.rlike(NOUN_ENDINGS))
+    german_noun = (language == "de") & proper & (before_noun | core.rlike(NOUN_ENDINGS))
     plural = (core.endswith("s") & ~core.endswith("ss") & ~core.endswith("is")
               & ~core.endswith("us") & (F.length(core) > 3))
     return (tag.when(core.rlike(r"^[+-]?\d[\d,.]*$"), F.lit("CD"))
@@ -133,14 +141,17 @@ def _language(lang: str | None) -> Column:
     return F.lit("en") if lang is None else F.when(F.col(lang).isin(*WORD_LISTS), F.col(lang)).otherwise("")
 
 
+def _previous(toks: Column) -> Column:
+    """The token before each one; null before the first."""
+    return F.concat(F.array(F.lit(None).cast("string")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
+
+
 def _token_triples(toks: Column, language: Column) -> Column:
     """array<struct<token, core, previous>> for a token array column: each
     token's core is computed once, and its predecessor comes from the array
     shifted by one place."""
-    previous = F.concat(F.array(F.lit(None).cast("string")),
-                        F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
     return F.arrays_zip(toks.alias("token"), F.transform(toks, lambda t: _core(t, language)).alias("core"),
-                        previous.alias("previous"))
+                        _previous(toks).alias("previous"))
 
 
 def pos_tags(toks: Column, lang: str | None = None) -> Column:
@@ -148,37 +159,40 @@ def pos_tags(toks: Column, lang: str | None = None) -> Column:
     edge punctuation)>>, one element per token in order (the array index is
     the token's position), by the rules of the language that ``lang`` names."""
     def annotate(t):
-        return F.struct(_tag(t["token"], t["previous"], t["core"], _language(lang)).alias("result"),
+        return F.struct(_tag(t["token"], t["core"], _language(lang), *_context(t["previous"], _language(lang))).alias("result"),
                         F.create_map(F.lit("word"), t["core"]).alias("metadata"))
     return F.transform(_token_triples(toks, _language(lang)), annotate)
 
 
 def annotate_tokens(posts: DataFrame, col: str = "text", lang: str | None = None) -> DataFrame:
     """Each post, its text included, with ``pos``: one tag and its metadata per
-    token, by the rules of each post's language (``lang``, see ``tagged_tokens``)."""
+    token, by the rules of each post's language (``lang``, see ``tag_counts``)."""
     return (posts.withColumn("_tokens", tokens(F.col(col)))
                 .withColumn("pos", pos_tags(F.col("_tokens"), lang)).drop("_tokens"))
 
 
-def tagged_tokens(posts: DataFrame, col: str = "text", lang: str | None = None) -> DataFrame:
-    """One row per token with its position, word and tag, exploded so the
-    tag expression runs in generated code rather than in an array lambda.
-    The column ``lang`` names each text's language (en, de, fr, es)."""
-    t = posts.select(tokens(F.col(col)).alias("_t"), _language(lang).alias("_language"))
-    pairs = t.select("_language", F.posexplode(_token_triples(F.col("_t"), F.col("_language"))).alias("position", "p"))
-    return pairs.select("position", F.col("p.core").alias("word"),
-                        _tag(F.col("p.token"), F.col("p.previous"), F.col("p.core"), F.col("_language")).alias("tag"))
+def tag_counts(posts: DataFrame, col: str = "text", lang: str | None = None) -> DataFrame:
+    """How often each word has each tag: ``word, tag, n``.
+
+    The column ``lang`` names each text's language (en, de, fr, es).  Equal
+    tokens in a like context have the same tag, so they are counted first, map-side
+    before the shuffle, and each is tagged once.
+    """
+    t = posts.select(_language(lang).alias("language"), tokens(F.col(col)).alias("_t"))
+    pairs = t.select("language", F.explode(F.arrays_zip(F.col("_t").alias("token"), _previous(F.col("_t")).alias("previous"))).alias("p"))
+    starts, before_noun = _context(F.col("p.previous"), F.col("language"))
+    counted = (pairs.select("language", "p.token", starts.alias("starts"), before_noun.alias("before_noun"))
+               .groupBy("language", "token", "starts", "before_noun").agg(F.count(F.lit(1)).alias("n"))
+               # Exploded, the core is computed once and not again in every branch of the tag.
+               .withColumn("word", F.explode(F.array(_core(F.col("token"), F.col("language"))))))
+    tag = _tag(*[F.col(c) for c in ("token", "word", "language", "starts", "before_noun")])
+    return counted.select("word", tag.alias("tag"), "n").groupBy("word", "tag").agg(F.sum("n").alias("n"))
 
 
 def proper_noun_counts(posts: DataFrame, col: str = "text", lang: str | None = None) -> DataFrame:
     """How often each word is tagged NNP or NNPS across all posts, by the rules
-    of each post's language (``lang``, see ``tagged_tokens``); counted
-    map-side before the shuffle, so a frequent name costs no single task."""
-    # Counting per (word, tag) first computes the tag once per token in a
-    # projection; a filter on the tag would be pushed into the scan side and
-    # re-evaluate the whole tag expression per branch.
-    per_tag = tagged_tokens(posts, col, lang).groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
-    return (per_tag.where(F.col("tag").isin(*PROPER_NOUN_TAGS))
+    of each post's language (``lang``, see ``tag_counts``)."""
+    return (tag_counts(posts, col, lang).where(F.col("tag").isin(*PROPER_NOUN_TAGS))
             .groupBy("word").agg(F.sum("n").alias("count")))
 
 

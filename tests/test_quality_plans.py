@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import quality
-from tessera.plans import activity, benchmark, listening
+from tessera.plans import activity, benchmark, listening, tagging
 from tessera.sources.tables import read_table
 
 
@@ -124,3 +124,10 @@ def test_song_pairs_are_counted_where_the_lists_arrive(spark, sf001, tmp_path):
     plan = _plan(listening.songs_played_together(read_table(spark, sf001, "activity_log"), str(tmp_path)))
     assert re.search(r"Exchange hashpartitioning\(one#\d+, \d+\)", plan)
     assert not re.search(r"Exchange hashpartitioning\(one#\d+L?, other", plan)
+
+
+def test_equal_tokens_are_counted_before_they_are_tagged(spark):
+    posts = spark.createDataFrame([("We met Anna. Then we met Anna again.",)], "text string")
+    counts = tagging.proper_noun_counts(posts)
+    assert [tuple(r) for r in counts.collect()] == [("Anna", 2)]
+    assert re.search(r"Exchange hashpartitioning\([^\n]*\btoken#", _plan(counts))
