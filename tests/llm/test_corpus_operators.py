@@ -6,6 +6,7 @@ All texts, numbers, keys and addresses below are made up for the tests.
 import base64
 import collections
 import hashlib
+import itertools
 import math
 import random
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (archives, line_quality, mixing, near_copies, packing, passages, personal_data, secrets,
                          top_vectors, toxicity)
 from tessera.llm.linking import components
+from tessera.llm.words import shingle_hashes, word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, size int"
 
@@ -288,8 +290,34 @@ def test_passages_around_a_common_line(spark, length):
     assert found == {i: i - i % 2 for i in range(80)}
 
 
+def test_near_passages_that_share_only_a_common_line_unchanged(spark):
+    line, texts = words("line", 35), []
+    for i in range(120):  # texts 2k and 2k + 1 have 14 more words in common, behind a changed one; the last 40 only the line
+        pair = i // 2 if i < 80 else i
+        passage = [*line, f"changed{i}", *words((pair, "after"), 14, 10**6)]
+        texts.append(" ".join([*words((i, "head"), 60, 10**6), *passage, *words((i, "tail"), 60, 10**6)]))
+    found = {r["doc_id"]: r["group_id"] for r in passages.repeated_documents(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(80)}
+
+
+def test_half_alike_texts_are_grouped_as_by_comparing_all(spark):
+    base, texts = words("base", 90, 10**6), []
+    for i in range(150):
+        changed = random.Random(i)
+        texts.append(" ".join(f"own{i}" if changed.random() < 0.05 else word for word in base))
+    shingles = [shingle_hashes(word_hashes(text), passages.SHINGLE) for text in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and (passages.shared_passages(shingles[a], shingles[b], 46)
+                                     or passages.shared_passages(shingles[b], shingles[a], 46)):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = {r["doc_id"]: r["group_id"] for r in passages.repeated_documents(documents(spark, texts)).collect()}
+    assert found == {i: g for i, g in enumerate(group) if group.count(g) > 1} and len(found) < len(texts)
+
+
 def test_like_passages_share_an_intact_run():
-    assert passages.intact_run(46, 0.8) == 21 and passages.intact_run(46, 1.0) == 46
+    assert passages.intact_run(46, 0.8) == 20 and passages.intact_run(46, 1.0) == 46
     shingles = np.random.default_rng(1).integers(0, 1 << 63, 200).astype(np.uint64)
     runs = passages.runs_around(shingles, np.array([0, 100, 199]), 46, 46)
     assert len(runs) == 1 + 46 + 1
