@@ -316,6 +316,17 @@ def test_half_alike_texts_are_grouped_as_by_comparing_all(spark):
     assert found == {i: g for i, g in enumerate(group) if group.count(g) > 1} and len(found) < len(texts)
 
 
+def test_a_crowd_of_like_texts_is_joined_by_few_pairs():
+    base = words("base", 90, 10**6)
+    texts = [" ".join([*base[:i], f"own{i}", *base[i + 1:]]) for i in range(60)] + [" ".join(words("far", 90, 10**6))]
+    shingles = [shingle_hashes(word_hashes(text), passages.SHINGLE) for text in texts]
+    ids, whole = np.arange(61), [slice(0, 600)] * 61
+    pairs = [(i, j) for i, j, found in passages.joining_pairs(shingles, whole, ids, ids, 46, 0.8) if found]
+    assert len(pairs) == 59 and {i for pair in pairs for i in pair} == set(range(60))
+    across = list(passages.joining_pairs(shingles, whole, ids, ids % 2, 46, 0.8))
+    assert len(across) == 59 and all((i + j) % 2 for i, j, _ in across)
+
+
 def test_like_passages_share_an_intact_run():
     assert passages.intact_run(46, 0.8) == 20 and passages.intact_run(46, 1.0) == 46
     shingles = np.random.default_rng(1).integers(0, 1 << 63, 200).astype(np.uint64)
