songs_played_together: deal the song lists by the pairs they make

Symptom: tasks that count song pairs run out of memory and spill to disk when the activity log grows.
Evidence: partitions followed the size of the song lists, but a task holds every pair from them: 889 MB in the largest task at 2 million log rows, and 2,292 MB spilled at 6 million (three copies of the log with their own sessions and songs, 6 cores, 4.8 GB heap).
Fix: keep the sessions' song lists once, count the pairs they make, and deal the lists to one task for each million pairs, never fewer than the usual number of partitions.
Effect: at 1 GB of input CPU 1716 -> 1001 s, shuffle 4.45 -> 4.59 GB, spill 6.52 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 47 -> 7 s, peak JVM execution memory of a task 3423 -> 738 MB; at 6 GB of input CPU 7928 -> 6039 s, shuffle 26.75 -> 28.27 GB, spill 41.42 -> 8.64 GB, read 2.46 -> 2.46 GB, longest task 93 -> 76 s, peak JVM execution memory of a task 3020 -> 2215 MB.

@@ -15,6 +15,9 @@ from tessera.operators.windows import previous_value
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
+#: Pairs of songs that one task counts; it holds each of them with its count.
+PAIRS_PER_TASK = 1_000_000
+
 
 def user_plays(log: DataFrame) -> DataFrame:
     """Plays by known users."""
@@ -81,6 +84,13 @@ GROUP BY cohort_week, week, cohort_size
 """
 
 
+def _pair_tasks(sessions: DataFrame) -> int:
+    """How many tasks the pairs of songs within ``sessions`` need."""
+    songs = F.size("heard").cast("bigint")
+    pairs = sessions.agg(F.sum(songs * (songs - 1))).first()[0] or 0
+    return max(int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // PAIRS_PER_TASK))
+
+
 def songs_played_together(log: DataFrame, out: str, k: int = 10) -> DataFrame:
     """For each song the ``k`` others that share most sessions with it.
 
@@ -88,14 +98,16 @@ def songs_played_together(log: DataFrame, out: str, k: int = 10) -> DataFrame:
     in a table under ``out`` first, so that numbers stand for names in counting
     and in ties.  Each song gets the song lists of its sessions, which move
     between tasks at a fraction of the size of single pairs; the pairs are
-    made, counted and ranked where the lists arrive.
+    made, counted and ranked where the lists arrive.  The lists are dealt to as
+    many tasks as their pairs need, which the size of the lists does not tell.
     """
     plays = log.where((F.col("page") == "NextSong") & F.col("artist").isNotNull() & F.col("song").isNotNull())
     numbered = dense_ids(plays.select("artist", "song").distinct(), [F.col("artist"), F.col("song")], "id")
     write_parquet(numbered.withColumn("id", F.col("id").cast("int")), f"{out}/songs")
     songs = log.sparkSession.read.parquet(f"{out}/songs")
     sessions = plays.join(songs, ["artist", "song"]).groupBy("sessionId").agg(F.collect_set("id").alias("heard"))
-    lists = sessions.where(F.size("heard") > 1).select(F.explode("heard").alias("one"), "heard").repartition("one")
+    sessions = sessions.select("heard").where(F.size("heard") > 1).checkpoint()
+    lists = sessions.select(F.explode("heard").alias("one"), "heard").repartition(_pair_tasks(sessions), "one")
     pairs = (lists.select("one", F.explode("heard").alias("other")).where("one != other")
              .groupBy("one", "other").agg(F.count(F.lit(1)).alias("sessions")))
     best = Window.partitionBy("one").orderBy(F.desc("sessions"), "other")

@@ -126,6 +126,19 @@ def test_song_pairs_are_counted_where_the_lists_arrive(spark, sf001, tmp_path):
     assert not re.search(r"Exchange hashpartitioning\(one#\d+L?, other", plan)
 
 
+def test_tasks_that_count_song_pairs_grow_with_the_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listening, "PAIRS_PER_TASK", 100)
+    # One session of 40 songs, each played twice, one without a number and one of a single song.
+    plays = [(1, f"s{i % 40}") for i in range(80)] + [(None, "s0"), (None, "s1"), (2, "alone")]
+    log = spark.createDataFrame([("NextSong", "a", song, session) for session, song in plays],
+                                "page string, artist string, song string, sessionId long")
+    together = listening.songs_played_together(log, str(tmp_path / "some"))
+    assert re.search(r"Exchange hashpartitioning\(one#\d+, 16\)", _plan(together))  # 40 * 39 + 2 pairs
+    rows = together.collect()
+    assert len(rows) == 400 and [r.sessions for r in rows if {r.song, r.other_song} == {"s0", "s1"}] == [2, 2]
+    assert listening.songs_played_together(log.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_equal_tokens_are_counted_before_they_are_tagged(spark):
     posts = spark.createDataFrame([("We met Anna. Then we met Anna again.",)], "text string")
     counts = tagging.proper_noun_counts(posts)
