land_event_stream: move each event once between tasks

Symptom: landing the activity log shuffled 588 MB for 53 MB of Parquet input (2 million events).
Evidence: whole rows were moved twice, first by all columns to find copies (295 MB), then by day to write them (293 MB); later batches moved them a third time to compare them with landed events.
Fix: new and landed events are dealt once into ranges of time. Copies meet there, the first is kept, and the same sort serves the write by day. Ranges are balanced by a sample, so a busy day is spread over several tasks.
Effect: at 1 GB of input CPU 863 -> 685 s, shuffle 6.33 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.13 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 738 -> 218 MB; at 6 GB of input CPU 3927 -> 3424 s, shuffle 35.94 -> 17.08 GB, spill 9.52 -> 0.00 GB, read 11.02 -> 13.30 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 1342 -> 319 MB; with hot keys, at 1 GB of input CPU 732 -> 792 s, shuffle 6.34 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.12 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 738 -> 218 MB.

@@ -9,11 +9,11 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.versions import VersionedTable, part_names
+from tessera.operators.versions import PART, VersionedTable, part_names
 from tessera.sources.tables import ACTIVITY_LOG, ddl
 
 #: Additions to a day before its files are written anew as one.
@@ -31,16 +31,26 @@ def day_part(day: str = "event_date") -> Column:
 
 
 def land_events(table: VersionedTable, batch: DataFrame) -> None:
-    """Add the events of ``batch`` that ``table`` does not hold; rows that are equal in every column are one event."""
+    """Add the events of ``batch`` that ``table`` does not hold; rows that are equal in every column are one event.
+
+    Events are moved once, into ranges of time: copies meet there, and the few
+    days of a range are written where they lie.
+    """
     events = batch.withColumn("event_date", event_date())
     days = part_names(events, day_part())
     folders = table.folders()
     crowded = [d for d in days if len(folders.get(d, [])) >= ADDITIONS]
     landed = table.read(days)
-    fresh = events.distinct() if landed is None else events.subtract(landed)
-    if crowded:
-        fresh = fresh.unionByName(table.read(crowded))
-    table.commit(fresh, day_part(), replaced=crowded)
+    rows = events.withColumn("_landed", F.lit(False))
+    if landed is not None:
+        rows = rows.unionByName(landed.withColumn("_landed", F.lit(True)))
+    time = ["ts", "sessionId", "itemInSession"]
+    # Sorted by part first, the rows are written without another sort.
+    same = [PART, *time, *[c for c in events.columns if c not in time]]
+    copy = F.row_number().over(Window.partitionBy(*same).orderBy(F.desc("_landed")))
+    first = rows.repartitionByRange(*time).withColumn(PART, day_part()).withColumn("_copy", copy).where("_copy = 1")
+    fresh = first.where(~F.col("_landed") | F.col(PART).isin(crowded)).select(*events.columns, PART)
+    table.commit(fresh, F.col(PART), replaced=crowded, gathered=True)
 
 
 def start_landing(spark: SparkSession, source: str, out: str, files_per_batch: int = 1000,
