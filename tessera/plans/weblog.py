host_visits: number visits over half-hour slots instead of instants

Symptom: grouping 500,000 log lines (0.01 GB of Parquet) into visits shuffled 201 MB and parsed every line four times.
Evidence: each distinct instant of a host went through both numbering steps, and each step built the instants again from the raw lines.
Fix: requests of a host within one slot as long as the gap always belong to one visit, so only the first and last time of each slot is numbered. The slots are moved by host once and shared by the steps; a host has few of them however many requests it sends.
Effect: at 1 GB of input CPU 894 -> 601 s, shuffle 2.06 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 218 -> 210 MB; at 6 GB of input CPU 3443 -> 2029 s, shuffle 11.32 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.29 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 436 -> 453 MB; with hot keys, at 1 GB of input CPU 803 -> 567 s, shuffle 2.06 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 218 -> 210 MB.

@@ -30,6 +30,9 @@ _GROUPS = {"host": 1, "endpoint": 6}
 REQUEST_COLUMNS = ["host", "client_identd", "user_id", "date_time", "ts", "method", "endpoint",
                    "protocol", "response_code", "content_size"]
 
+#: Slots of a host that are numbered together.
+SLOTS_PER_BUCKET = 1000
+
 
 def _matched(lines: DataFrame) -> DataFrame:
     """``lines`` with ``accepted`` and, of accepted ones, the list ``_fields``."""
@@ -103,18 +106,25 @@ def host_visits(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Group each host's requests into visits.
 
     A request more than ``gap_seconds`` after the one before it starts a new
-    visit.  Visits are numbered over a host's distinct instants, in time buckets,
-    so a host with very many requests is spread over many tasks.
+    visit.  So a host's requests within one slot of that length are always of
+    one visit, and visits are numbered over slots: however many requests a host
+    sends, it has few of them.  Requests without host or time are of no visit.
     """
-    timed = requests.where(F.col("ts").isNotNull()).withColumn("_at", F.unix_millis("ts"))
-    instants = timed.select("host", "_at").distinct()
-    instants = previous_value(instants, ["host"], "_at", [], "_at", "earlier")
-    opens = F.col("earlier").isNull() | (F.col("_at") - F.col("earlier") > gap_seconds * 1000)
-    instants = instants.select("host", "_at", opens.cast("long").alias("_opens"))
-    # Instants of one visit have the same number of visits that open after them.
-    numbered = count_markers_from_here(instants, ["host"], "_at", F.col("_opens"), "ahead")
-    visits = numbered.select("host", "_at", (F.col("ahead") - F.col("_opens")).alias("_visit"))
-    return (timed.join(visits, ["host", "_at"]).groupBy("host", "_visit")
+    gap = gap_seconds * 1000
+    slot = lambda at: F.floor(F.col(at) / F.lit(max(gap, 1))).alias("_slot")
+    timed = (requests.where(F.col("host").isNotNull() & F.col("ts").isNotNull())
+             .withColumn("_at", F.unix_millis("ts")).select("*", slot("_at")))
+    slots = timed.groupBy("host", "_slot").agg(F.min("_at").alias("_from"), F.max("_at").alias("_to"))
+    # Moved by host once, the slots serve every step of the numbering.
+    slots = slots.drop("_slot").repartition("host")
+    span = SLOTS_PER_BUCKET * max(gap, 1)
+    slots = previous_value(slots, ["host"], "_from", [], "_to", "earlier", span)
+    opens = F.col("earlier").isNull() | (F.col("_from") - F.col("earlier") > gap)
+    slots = slots.select("host", "_from", opens.cast("long").alias("_opens"))
+    # Slots of one visit have the same number of visits that open after them.
+    numbered = count_markers_from_here(slots, ["host"], "_from", F.col("_opens"), "ahead", bucket=span)
+    visits = numbered.select("host", slot("_from"), (F.col("ahead") - F.col("_opens")).alias("_visit"))
+    return (timed.join(visits, ["host", "_slot"]).groupBy("host", "_visit")
             .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("requests"),
                  F.countDistinct("endpoint").alias("endpoints"), F.count_if(F.col("response_code") >= 400).alias("errors"),
                  F.coalesce(F.sum("content_size"), F.lit(0)).alias("bytes"))

@@ -1,6 +1,7 @@
 """Visits end after thirty minutes without a request; expected values are worked out by hand."""
 
 import datetime as dt
+import re
 
 from tessera.plans.weblog import host_visits, parse_access_log, rejected_lines, split_requests
 
@@ -19,6 +20,26 @@ def test_gap_decides_where_visits_end(spark):
         ("b", at(10, 0), at(10, 0), 1, 1, 0, 10)]
 
 
+def test_visits_are_numbered_over_slots_and_not_over_instants(spark):
+    start = dt.datetime(2021, 3, 1, 10)
+    # Made-up requests: one host sends one a second for two hours, rests for longer than the gap and comes back.
+    seconds = [*range(7200), 7200 + 1800, 7200 + 1801, 20_000, 20_000]
+    rows = [("busy", start + dt.timedelta(seconds=s), f"/{s % 7}", 200, None) for s in seconds]
+    rows += [(None, start, "/", 200, 1), ("idle", None, "/", 200, 1)]
+    requests = spark.createDataFrame(rows, "host string, ts timestamp, endpoint string, response_code int, content_size long")
+    for gap in (1800, 1801, 1, 0):
+        found = host_visits(requests, gap)
+        expected, last = [], None
+        for s in seconds:
+            if last is None or s - last > gap:
+                expected.append(0)
+            expected[-1] += 1
+            last = s
+        assert [r.requests for r in found.orderBy("visit_start").collect()] == expected
+    plan = host_visits(requests)._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[host#" in plan and "_slot#" in plan and not re.search(r"HashAggregate\(keys=\[host#\d+, _at#", plan)
+
+
 def test_odd_digits_do_not_stop_a_load(spark, tmp_path):
     lines = [line("a", "10:00:00", status="٢٠٠"), ("junk",), ("\nfirst\n2\n3\n4\n5\n6\n7\n8\n9",)]
     requests = parse_access_log(spark.createDataFrame(lines, "line string"), str(tmp_path / "log"))
